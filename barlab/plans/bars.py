@@ -101,3 +101,139 @@ def sma_forecast_error(adjusted: DataFrame, n: int = 10, ratio: float = 0.8) ->
 def run_sma_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-week RMSE and MAE of the 10-week moving average as next week's forecast."""
     return sma_forecast_error(load_adjusted_bars(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their own names.
+# The CTEs build on each other; each *_SQL constant is a complete query.
+
+CLEAN_TRADES_CTE = """
+clean AS (
+    SELECT symbol, ts, seq, price, size, venue, cond, received_at,
+           received_at > ts + INTERVAL 1 HOUR AS late
+    FROM (
+        SELECT upper(trim(symbol)) AS symbol, ts, seq, price, size, venue, cond, received_at,
+               row_number() OVER (
+                   PARTITION BY upper(trim(symbol)), ts, seq
+                   ORDER BY received_at, price, size, venue NULLS FIRST, cond NULLS FIRST) AS rn
+        FROM trades
+        WHERE price > 0 AND size > 0 AND symbol IS NOT NULL AND ts IS NOT NULL
+          AND seq IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+WEEKLY_BARS_CTE = CLEAN_TRADES_CTE + """,
+counted AS (
+    SELECT symbol, kind, ex_date, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, kind, ex_date
+                                     ORDER BY announced_at DESC, action_id DESC) AS rn
+        FROM actions) WHERE rn = 1
+),
+week_actions AS (
+    SELECT symbol, CAST(date_trunc('week', ex_date) AS TIMESTAMP) AS ts,
+           sum(CASE WHEN kind = 'dividend' THEN value END) AS dividend,
+           product(CASE WHEN kind = 'split' THEN value END) AS split_ratio
+    FROM counted GROUP BY 1, 2
+),
+week_trades AS (
+    SELECT *, CAST(date_trunc('week', ts) AS TIMESTAMP) AS wk FROM clean
+),
+week_ohlcv AS (
+    SELECT symbol, wk, first(price ORDER BY ts, seq) AS open, max(price) AS high,
+           min(price) AS low, first(price ORDER BY ts DESC, seq DESC) AS close,
+           CAST(sum(size) AS BIGINT) AS volume
+    FROM week_trades GROUP BY symbol, wk
+),
+weekly AS (
+    SELECT w.symbol, w.wk AS ts, w.open, w.high, w.low, w.close, w.volume,
+           coalesce(a.dividend, 0.0) AS dividend, coalesce(a.split_ratio, 1.0) AS split_ratio
+    FROM week_ohlcv w LEFT JOIN week_actions a ON a.symbol = w.symbol AND a.ts = w.wk
+)"""
+
+ADJUSTED_BARS_CTE = WEEKLY_BARS_CTE + """,
+factored AS (
+    SELECT *, (CASE WHEN lag(close) OVER w IS NULL THEN 1.0
+                    ELSE 1.0 - CASE WHEN lag(close) OVER w = 0 THEN 0.0
+                                    ELSE dividend / lag(close) OVER w END
+               END) / split_ratio AS factor
+    FROM weekly WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+adjusted AS (
+    SELECT symbol, ts, open, high, low, close, volume, dividend, split_ratio,
+           close * coalesce(product(factor) OVER (
+               PARTITION BY symbol ORDER BY ts
+               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0) AS adjusted_close
+    FROM factored
+)"""
+
+INTRADAY_BARS_CTE = CLEAN_TRADES_CTE + """,
+quarter_trades AS (
+    SELECT *, time_bucket(INTERVAL 15 MINUTE, ts) AS qt FROM clean
+),
+intraday AS (
+    SELECT symbol, qt AS ts, first(price ORDER BY ts, seq) AS open, max(price) AS high,
+           min(price) AS low, first(price ORDER BY ts DESC, seq DESC) AS close,
+           CAST(sum(size) AS BIGINT) AS volume, count(*) AS trades
+    FROM quarter_trades GROUP BY symbol, qt
+)"""
+
+CLEAN_TRADES_SQL = "WITH" + CLEAN_TRADES_CTE + "\nSELECT * FROM clean"
+
+WEEKLY_BARS_SQL = "WITH" + WEEKLY_BARS_CTE + "\nSELECT * FROM weekly"
+
+ADJUSTED_WEEKLY_BARS_SQL = "WITH" + ADJUSTED_BARS_CTE + "\nSELECT * FROM adjusted"
+
+INTRADAY_BARS_SQL = "WITH" + INTRADAY_BARS_CTE + "\nSELECT * FROM intraday"
+
+DAILY_VWAP_SQL = "WITH" + INTRADAY_BARS_CTE + """
+SELECT symbol, ts, CASE WHEN v = 0 THEN 0.0 ELSE pv / v END AS vwap
+FROM (
+    SELECT symbol, ts,
+           sum((high + low + close) / 3.0 * volume) OVER w AS pv,
+           sum(volume) OVER w AS v
+    FROM intraday
+    WINDOW w AS (PARTITION BY symbol, CAST(ts AS DATE) ORDER BY ts
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+LATEST_ROWS_SQL = "WITH" + ADJUSTED_BARS_CTE + """
+SELECT * FROM adjusted
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1"""
+
+SHIFT_LABEL_SQL = "WITH" + ADJUSTED_BARS_CTE + """
+SELECT symbol, ts, adjusted_close, label FROM (
+    SELECT symbol, ts, adjusted_close,
+           lead(adjusted_close) OVER (PARTITION BY symbol ORDER BY ts) AS label
+    FROM adjusted
+) WHERE label IS NOT NULL"""
+
+TIME_SPLIT_SQL = "WITH" + ADJUSTED_BARS_CTE + """,
+labelled AS (
+    SELECT symbol, ts, adjusted_close, label FROM (
+        SELECT symbol, ts, adjusted_close,
+               lead(adjusted_close) OVER (PARTITION BY symbol ORDER BY ts) AS label
+        FROM adjusted
+    ) WHERE label IS NOT NULL
+)
+SELECT symbol, ts, adjusted_close, label,
+       CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY ts)
+                 <= floor(0.8 * count(*) OVER (PARTITION BY symbol))
+            THEN 'train' ELSE 'test' END AS split
+FROM labelled"""
+
+SMA_FORECAST_ERROR_SQL = "WITH" + ADJUSTED_BARS_CTE + """,
+pairs AS (
+    SELECT symbol, ts,
+           CASE WHEN row_number() OVER w >= 10 THEN avg(open) OVER (
+               PARTITION BY symbol ORDER BY ts ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) END
+               AS forecast,
+           lead(adjusted_close) OVER w AS label
+    FROM adjusted WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+           count(*) OVER (PARTITION BY symbol) AS n
+    FROM pairs WHERE forecast IS NOT NULL AND label IS NOT NULL
+)
+SELECT symbol, count(*) AS test_rows, sqrt(avg((label - forecast) * (label - forecast))) AS rmse,
+       avg(abs(label - forecast)) AS mae
+FROM kept WHERE rn > floor(0.8 * n) GROUP BY symbol"""

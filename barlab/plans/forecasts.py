@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlab.operators.metrics import regression_error
-from barlab.plans.bars import load_weekly_bars
+from barlab.plans.bars import WEEKLY_BARS_CTE, load_weekly_bars
 from barlab.session import new_run_dir
 from barlab.sources.publish import PREDICTION_COLUMNS, publish_predictions, valid_forecasts
 from barlab.sources.tables import read_table
@@ -80,3 +80,48 @@ def run_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_forecast_accuracy_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_accuracy_by_symbol(load_ledger(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their own names.
+
+VALID_FORECASTS_CTE = """
+valid AS (
+    SELECT symbol, model, week, made_at, prediction, forecast_id FROM (
+        SELECT upper(trim(symbol)) AS symbol, lower(trim(model)) AS model, week, made_at,
+               prediction, forecast_id,
+               row_number() OVER (PARTITION BY upper(trim(symbol)), lower(trim(model)), week
+                                  ORDER BY made_at DESC, forecast_id DESC) AS rn
+        FROM forecasts
+    ) WHERE rn = 1
+)"""
+
+PUBLISHED_PREDICTIONS_SQL = "WITH" + VALID_FORECASTS_CTE + "\nSELECT * FROM valid"
+
+LEDGER_CTE = WEEKLY_BARS_CTE + "," + VALID_FORECASTS_CTE + """,
+paired AS (
+    SELECT v.symbol, v.model, v.week, v.prediction, b.close AS actual,
+           v.prediction - b.close AS error
+    FROM valid v JOIN weekly b ON b.symbol = v.symbol AND CAST(b.ts AS DATE) = v.week
+),
+ledger AS (
+    SELECT *, sqrt(sum(error * error) OVER w / count(error) OVER w) AS running_rmse
+    FROM paired
+    WINDOW w AS (PARTITION BY symbol, model ORDER BY week
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+ERROR_LEDGER_SQL = "WITH" + LEDGER_CTE + "\nSELECT * FROM ledger"
+
+FORECAST_ACCURACY_SQL = "WITH" + LEDGER_CTE + """
+SELECT model, count(*) AS n, avg(error * error) AS mse, sqrt(avg(error * error)) AS rmse,
+       avg(abs(error)) AS mae
+FROM ledger WHERE error IS NOT NULL GROUP BY model"""
+
+FORECAST_ACCURACY_BY_SYMBOL_SQL = "WITH" + LEDGER_CTE + """,
+per AS (
+    SELECT symbol, model, count(*) AS n, sqrt(avg(error * error)) AS rmse
+    FROM ledger WHERE error IS NOT NULL GROUP BY symbol, model
+)
+SELECT symbol, model, n, rmse,
+       row_number() OVER (PARTITION BY symbol ORDER BY rmse, model) = 1 AS best
+FROM per"""

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators.indicators import INDICATOR_COLUMNS, add_indicators
-from barlab.plans.bars import load_weekly_bars
+from barlab.plans.bars import WEEKLY_BARS_CTE, load_weekly_bars
 
 IndicatorJob = Callable[[SparkSession, str], DataFrame]
 
@@ -79,3 +79,231 @@ run_ht_trendmode = _job("HT_TRENDMODE")
 run_ht_dcperiod = _job("HT_DCPERIOD")
 run_ht_dcphase = _job("HT_DCPHASE")
 run_ht_phasor = _job("HT_PHASOR")
+
+
+# Reference SQL (DuckDB) of the window indicators, over the input tables registered under
+# their own names. Rows are numbered per symbol (rn); each indicator masks its warm-up.
+
+
+NUMBERED_CTE = WEEKLY_BARS_CTE + """,
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+           lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS pc
+    FROM weekly
+)"""
+
+
+def _window_sql(select: str, extra_cte: str = "", source: str = "numbered") -> str:
+    return ("WITH" + NUMBERED_CTE + extra_cte + "\nSELECT symbol, ts, " + select
+            + f"\nFROM {source}\nWINDOW w AS (PARTITION BY symbol ORDER BY ts)")
+
+
+def _frame(n: int) -> str:
+    return f"(w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+SMA_SQL = _window_sql(f"CASE WHEN rn >= 10 THEN avg(open) OVER {_frame(10)} END AS sma")
+
+WMA_SQL = _window_sql(
+    "CASE WHEN rn >= 10 THEN ("
+    + " + ".join(f"{10 - k} * lag(open, {k}) OVER w" for k in range(10))
+    + ") / 55.0 END AS wma")
+
+TRIMA_SQL = _window_sql(
+    f"CASE WHEN rn >= 10 THEN avg(inner_ma) OVER {_frame(5)} END AS trima",
+    extra_cte=f""",
+inner_avg AS (
+    SELECT symbol, ts, rn, CASE WHEN rn >= 6 THEN avg(open) OVER {_frame(6)} END AS inner_ma
+    FROM numbered WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+)""", source="inner_avg")
+
+WILLR_SQL = _window_sql(
+    f"CASE WHEN rn >= 10 THEN CASE WHEN max(high) OVER {_frame(10)} = min(low) OVER {_frame(10)}"
+    f" THEN 0.0 ELSE -100.0 * (max(high) OVER {_frame(10)} - close)"
+    f" / (max(high) OVER {_frame(10)} - min(low) OVER {_frame(10)}) END END AS willr")
+
+APO_SQL = _window_sql(
+    f"CASE WHEN rn >= 26 THEN avg(open) OVER {_frame(12)} - avg(open) OVER {_frame(26)} END"
+    " AS apo")
+
+PPO_SQL = _window_sql(
+    f"CASE WHEN rn >= 26 THEN CASE WHEN avg(open) OVER {_frame(26)} = 0 THEN 0.0 ELSE"
+    f" 100.0 * (avg(open) OVER {_frame(12)} - avg(open) OVER {_frame(26)})"
+    f" / avg(open) OVER {_frame(26)} END END AS ppo")
+
+MOM_SQL = _window_sql("open - lag(open, 10) OVER w AS mom")
+
+ROC_SQL = _window_sql(
+    "CASE WHEN lag(open, 10) OVER w = 0 THEN 0.0"
+    " ELSE 100.0 * (open - lag(open, 10) OVER w) / lag(open, 10) OVER w END AS roc")
+
+ROCR_SQL = _window_sql(
+    "CASE WHEN lag(open, 10) OVER w = 0 THEN 0.0"
+    " ELSE open / lag(open, 10) OVER w END AS rocr")
+
+BOP_SQL = _window_sql(
+    "CASE WHEN high = low THEN 0.0 ELSE (close - open) / (high - low) END AS bop")
+
+CMO_SQL = _window_sql(
+    f"CASE WHEN rn > 10 THEN CASE WHEN sum(greatest(d, 0.0)) OVER {_frame(10)}"
+    f" + sum(greatest(-d, 0.0)) OVER {_frame(10)} = 0 THEN 0.0 ELSE"
+    f" 100.0 * (sum(greatest(d, 0.0)) OVER {_frame(10)} - sum(greatest(-d, 0.0)) OVER {_frame(10)})"
+    f" / (sum(greatest(d, 0.0)) OVER {_frame(10)} + sum(greatest(-d, 0.0)) OVER {_frame(10)})"
+    " END END AS cmo",
+    extra_cte=""",
+changes AS (
+    SELECT *, open - lag(open) OVER (PARTITION BY symbol ORDER BY ts) AS d FROM numbered
+)""", source="changes")
+
+MFI_SQL = _window_sql(
+    f"CASE WHEN rn > 10 THEN CASE WHEN sum(pos) OVER {_frame(10)} + sum(neg) OVER {_frame(10)} = 0"
+    f" THEN 0.0 ELSE 100.0 * sum(pos) OVER {_frame(10)}"
+    f" / (sum(pos) OVER {_frame(10)} + sum(neg) OVER {_frame(10)}) END END AS mfi",
+    extra_cte=""",
+typical AS (
+    SELECT *, (high + low + close) / 3.0 AS tp FROM numbered
+),
+flows AS (
+    SELECT *,
+           CASE WHEN tp > lag(tp) OVER (PARTITION BY symbol ORDER BY ts) THEN tp * volume
+                ELSE 0.0 END AS pos,
+           CASE WHEN tp < lag(tp) OVER (PARTITION BY symbol ORDER BY ts) THEN tp * volume
+                ELSE 0.0 END AS neg
+    FROM typical
+)""", source="flows")
+
+
+def _ultosc_avg(k: int) -> str:
+    return (f"CASE WHEN sum(tr) OVER {_frame(k)} = 0 THEN 0.0"
+            f" ELSE sum(bp) OVER {_frame(k)} / sum(tr) OVER {_frame(k)} END")
+
+
+ULTOSC_SQL = _window_sql(
+    f"CASE WHEN rn >= 29 THEN 100.0 * (4.0 * {_ultosc_avg(7)} + 2.0 * {_ultosc_avg(14)}"
+    f" + {_ultosc_avg(28)}) / 7.0 END AS ultosc",
+    extra_cte=""",
+pressure AS (
+    SELECT *, CASE WHEN pc IS NOT NULL THEN close - least(low, pc) END AS bp,
+           CASE WHEN pc IS NOT NULL THEN greatest(high, pc) - least(low, pc) END AS tr
+    FROM numbered
+)""", source="pressure")
+
+BBANDS_SQL = _window_sql(
+    f"CASE WHEN rn >= 10 THEN avg(open) OVER {_frame(10)} - 2.0 * stddev_pop(open) OVER {_frame(10)}"
+    " END AS bb_lower,"
+    f" CASE WHEN rn >= 10 THEN avg(open) OVER {_frame(10)} END AS bb_middle,"
+    f" CASE WHEN rn >= 10 THEN avg(open) OVER {_frame(10)} + 2.0 * stddev_pop(open) OVER {_frame(10)}"
+    " END AS bb_upper")
+
+MIDPOINT_SQL = _window_sql(
+    f"CASE WHEN rn >= 10 THEN (max(open) OVER {_frame(10)} + min(open) OVER {_frame(10)}) / 2.0"
+    " END AS midpoint")
+
+MIDPRICE_SQL = _window_sql(
+    f"CASE WHEN rn >= 10 THEN (max(high) OVER {_frame(10)} + min(low) OVER {_frame(10)}) / 2.0"
+    " END AS midprice")
+
+TRANGE_SQL = _window_sql(
+    "CASE WHEN pc IS NOT NULL THEN greatest(high - low, abs(high - pc), abs(low - pc)) END"
+    " AS trange")
+
+AD_SQL = _window_sql(
+    "sum(CASE WHEN high = low THEN 0.0 ELSE volume * ((close - low) - (high - close))"
+    " / (high - low) END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ad")
+
+OBV_SQL = _window_sql(
+    "sum(CASE WHEN pc IS NULL THEN volume ELSE sign(close - pc) * volume END)"
+    " OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE AS obv")
+
+_AROON_CTE = """,
+extremes AS (
+    SELECT *, max(high) OVER (w ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS hh,
+           min(low) OVER (w ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS ll
+    FROM numbered WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+positions AS (
+    SELECT a.symbol, a.ts, a.rn,
+           max(b.rn) FILTER (WHERE b.high = a.hh) AS hi_rn,
+           max(b.rn) FILTER (WHERE b.low = a.ll) AS lo_rn
+    FROM extremes a JOIN numbered b
+      ON a.symbol = b.symbol AND b.rn BETWEEN a.rn - 10 AND a.rn
+    GROUP BY a.symbol, a.ts, a.rn
+)"""
+
+AROON_SQL = ("WITH" + NUMBERED_CTE + _AROON_CTE + """
+SELECT symbol, ts,
+       CASE WHEN rn > 10 THEN 100.0 * (10 - (rn - hi_rn)) / 10 END AS aroon_up,
+       CASE WHEN rn > 10 THEN 100.0 * (10 - (rn - lo_rn)) / 10 END AS aroon_down
+FROM positions""")
+
+AROONOSC_SQL = ("WITH" + NUMBERED_CTE + _AROON_CTE + """
+SELECT symbol, ts,
+       CASE WHEN rn > 10 THEN 100.0 * (10 - (rn - hi_rn)) / 10
+                              - 100.0 * (10 - (rn - lo_rn)) / 10 END AS aroonosc
+FROM positions""")
+
+EMA_SQL = "WITH RECURSIVE" + NUMBERED_CTE + """,
+seeded AS (
+    SELECT symbol, rn, avg(open) OVER (PARTITION BY symbol ORDER BY rn
+                                       ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS seed
+    FROM numbered
+),
+ema_steps AS (
+    SELECT symbol, rn, seed AS ema FROM seeded WHERE rn = 10
+    UNION ALL
+    SELECT n.symbol, n.rn, e.ema + 2.0 / 11.0 * (n.open - e.ema)
+    FROM ema_steps e JOIN numbered n ON n.symbol = e.symbol AND n.rn = e.rn + 1
+)
+SELECT n.symbol, n.ts, e.ema FROM numbered n LEFT JOIN ema_steps e USING (symbol, rn)"""
+
+_WILDER_CTE = """,
+moves AS (
+    SELECT *,
+           CASE WHEN rn = 1 THEN NULL
+                WHEN high - lag(high) OVER w > 0
+                 AND high - lag(high) OVER w > lag(low) OVER w - low
+                THEN high - lag(high) OVER w ELSE 0.0 END AS u,
+           CASE WHEN rn = 1 THEN NULL
+                WHEN lag(low) OVER w - low > 0
+                 AND lag(low) OVER w - low > high - lag(high) OVER w
+                THEN lag(low) OVER w - low ELSE 0.0 END AS d,
+           CASE WHEN rn = 1 THEN NULL
+                ELSE greatest(high - low, abs(high - pc), abs(low - pc)) END AS tr
+    FROM numbered WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+seeds AS (
+    SELECT symbol, rn, sum(u) OVER s AS u0, sum(d) OVER s AS d0, avg(tr) OVER s AS tr0
+    FROM moves WINDOW s AS (PARTITION BY symbol ORDER BY rn
+                           ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+),
+wilder AS (
+    SELECT symbol, rn, u0 AS pdm, d0 AS mdm, tr0 AS atr FROM seeds WHERE rn = 11
+    UNION ALL
+    SELECT m.symbol, m.rn, w.pdm - w.pdm / 10.0 + m.u, w.mdm - w.mdm / 10.0 + m.d,
+           w.atr + (m.tr - w.atr) / 10.0
+    FROM wilder w JOIN moves m ON m.symbol = w.symbol AND m.rn = w.rn + 1
+)"""
+
+PLUS_DM_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _WILDER_CTE + """
+SELECT n.symbol, n.ts, w.pdm AS plus_dm FROM numbered n LEFT JOIN wilder w USING (symbol, rn)""")
+
+MINUS_DM_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _WILDER_CTE + """
+SELECT n.symbol, n.ts, w.mdm AS minus_dm FROM numbered n LEFT JOIN wilder w USING (symbol, rn)""")
+
+ATR_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _WILDER_CTE + """
+SELECT n.symbol, n.ts, w.atr FROM numbered n LEFT JOIN wilder w USING (symbol, rn)""")
+
+NATR_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _WILDER_CTE + """
+SELECT n.symbol, n.ts, CASE WHEN w.atr IS NULL THEN NULL WHEN n.close = 0 THEN 0.0
+                            ELSE 100.0 * w.atr / n.close END AS natr
+FROM numbered n LEFT JOIN wilder w USING (symbol, rn)""")
+
+PLUS_DI_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _WILDER_CTE + """
+SELECT n.symbol, n.ts, CASE WHEN w.atr IS NULL THEN NULL WHEN w.atr = 0 THEN 0.0
+                            ELSE 100.0 * w.pdm / (10.0 * w.atr) END AS plus_di
+FROM numbered n LEFT JOIN wilder w USING (symbol, rn)""")
+
+MINUS_DI_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _WILDER_CTE + """
+SELECT n.symbol, n.ts, CASE WHEN w.atr IS NULL THEN NULL WHEN w.atr = 0 THEN 0.0
+                            ELSE 100.0 * w.mdm / (10.0 * w.atr) END AS minus_di
+FROM numbered n LEFT JOIN wilder w USING (symbol, rn)""")
