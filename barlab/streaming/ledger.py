@@ -25,6 +25,8 @@ def start_error_ledger(spark: SparkSession, landing: str, bars_table: str, valid
               .parquet(landing))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         merge_publish(batch, valid_path)
         symbols = batch.select(normalize_symbol("symbol").alias("symbol")).distinct()
         valid = spark.read.parquet(valid_path).join(symbols, "symbol", "left_semi")

@@ -37,6 +37,8 @@ def start_scoring(spark: SparkSession, features_table: str, schema, models: dict
     stream = spark.readStream.schema(schema).parquet(f"{features_table}/batch-*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         merge_publish(score_batch(batch, models, features), predictions)
 
     return (stream.writeStream.foreachBatch(write)

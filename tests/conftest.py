@@ -31,8 +31,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barlab-ckpt-"))
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    if not configured and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barlab-ckpt-"))
     yield session
 
 
