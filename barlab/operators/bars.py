@@ -142,17 +142,24 @@ def daily_vwap(intraday: DataFrame) -> DataFrame:
     )
 
 
-def weekly_vwap(intraday_vwap: DataFrame, bars: DataFrame) -> DataFrame:
-    """Attach to each weekly bar the VWAP of the symbol's latest 15-minute bar before the
-    next week starts (as of ``ts + 7 days``).
-
-    Done as a hash aggregate (last VWAP per symbol and week) and an equi-join, then carried
-    forward over the weekly window for weeks without intraday bars. This is an as-of join
-    that never builds a per-symbol sort of all intraday bars.
+def weekly_vwap(intraday: DataFrame, bars: DataFrame) -> DataFrame:
+    """Attach to each weekly bar the daily VWAP of the symbol's latest 15-minute bar before
+    the next week starts (as of ``ts + 7 days``).
+
+    The running VWAP at a day's last bar is that day's whole-day VWAP, so this needs no
+    ordered window over intraday bars: one hash aggregate per (symbol, date), one per
+    (symbol, week) keeping the latest day, and an equi-join. Weeks without intraday bars
+    carry the previous week's value forward over the weekly window.
     """
+    tp = (F.col("high") + F.col("low") + F.col("close")) / 3.0
+    daily = (
+        intraday.groupBy("symbol", F.to_date("ts").alias("_day"))
+        .agg(F.sum(tp * F.col("volume")).alias("_pv"), F.sum("volume").alias("_v"))
+        .withColumn("_day_vwap", safe_div(F.col("_pv"), F.col("_v")))
+    )
     last_in_week = (
-        intraday_vwap.groupBy("symbol", week_start("ts").alias("ts"))
-        .agg(F.max_by("vwap", "ts").alias("_wk_vwap"))
+        daily.groupBy("symbol", week_start("_day").alias("ts"))
+        .agg(F.max_by("_day_vwap", "_day").alias("_wk_vwap"))
     )
     carried = F.last("_wk_vwap", ignorenulls=True).over(
         by_symbol().rowsBetween(Window.unboundedPreceding, 0))

@@ -12,14 +12,15 @@ from barlab.operators.indicators import window as wi
 from barlab.schemas import BAR_COLUMNS
 from barlab.session import new_run_dir
 from barlab.sources.tables import read_table
-from barlab.sources.trades import CLEAN_COLUMNS, clean_trades, write_clean_trades
+from barlab.sources.trades import CLEAN_COLUMNS, bar_trades, write_clean_trades
 
 ADJUSTED_COLUMNS = BAR_COLUMNS + ["adjusted_close"]
 INTRADAY_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume", "trades"]
 
 
 def load_clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_trades(read_table(spark, data_dir, "trades"))
+    """Valid trades once each, with the fields bars need."""
+    return bar_trades(read_table(spark, data_dir, "trades"))
 
 
 def load_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

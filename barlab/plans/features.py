@@ -42,7 +42,7 @@ def feature_table(weekly: DataFrame, intraday: DataFrame,
     names = [n.upper() for n in names]
     df = B.adjusted_close(weekly)
     if "VWAP" in names:
-        df = B.weekly_vwap(B.daily_vwap(intraday), df)
+        df = B.weekly_vwap(intraday, df)
     df = add_indicators(df, names)
     return df.select("symbol", "ts", *BAR_FEATURES, *indicator_columns(names), "adjusted_close")
 
@@ -69,7 +69,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str,
     """
     write_clean_trades(read_table(spark, data_dir, "trades"), f"{out_dir}/clean_trades",
                        f"{out_dir}/quarantine")
-    clean = spark.read.parquet(f"{out_dir}/clean_trades").drop("week")
+    clean = spark.read.parquet(f"{out_dir}/clean_trades").select("symbol", "ts", "seq",
+                                                                 "price", "size")
     weekly = B.weekly_bars(clean, read_table(spark, data_dir, "actions"))
     table = feature_table(weekly, B.intraday_bars(clean), names)
     write_feature_table(table, f"{out_dir}/features")

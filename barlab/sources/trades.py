@@ -33,36 +33,47 @@ def _reject_reason() -> F.Column:
     )
 
 
-def clean_trades(trades: DataFrame) -> DataFrame:
-    """One row per valid trade.
+def dedup_trades(trades: DataFrame, carry: tuple[str, ...] = ("price", "size", "venue", "cond")
+                 ) -> DataFrame:
+    """One row per valid trade: symbol, ts, seq, received_at and the ``carry`` columns.
 
     A trade is identified by (normalised symbol, ts, seq). Of its deliveries the earliest
-    ``received_at`` is kept; other fields are taken from that same delivery (ties broken by the
-    field values, so the result never depends on input order). ``late`` marks trades received
-    more than an hour after execution. Extended-hours and late-report prints stay.
+    ``received_at`` is kept, with the other fields of that same delivery (ties broken by the
+    carried values, so the result never depends on input order).
 
-    Plan: one shuffle on the high-cardinality key (symbol, ts, seq); a hot symbol spreads over
-    many keys, so it does not concentrate in one task. The aggregate is partial, so repeated
-    deliveries inside an input split collapse before the shuffle.
+    Carry only what the caller needs: the fields ride inside one struct aggregate, which
+    Catalyst cannot prune, so bar jobs carry price and size and the scan skips the rest.
     """
-    first_delivery = F.min(F.struct("received_at", "price", "size", "venue", "cond"))
+    first_delivery = F.min(F.struct("received_at", *carry))
     return (
         trades
-        .select(normalize_symbol("symbol").alias("symbol"), "ts", "seq", "price", "size",
-                "venue", "cond", "received_at")
+        .select(normalize_symbol("symbol").alias("symbol"), "ts", "seq", "received_at", *carry)
         .where(_valid_print() & F.col("symbol").isNotNull() & F.col("ts").isNotNull()
                & F.col("seq").isNotNull())
         .groupBy("symbol", "ts", "seq")
         .agg(first_delivery.alias("d"))
-        .select(
-            "symbol", "ts", "seq",
-            F.col("d.price").alias("price"),
-            F.col("d.size").alias("size"),
-            F.col("d.venue").alias("venue"),
-            F.col("d.cond").alias("cond"),
-            F.col("d.received_at").alias("received_at"),
-            (F.col("d.received_at") > F.col("ts") + F.expr(LATE_AFTER)).alias("late"),
-        )
+        .select("symbol", "ts", "seq", F.col("d.received_at").alias("received_at"),
+                *[F.col(f"d.{c}").alias(c) for c in carry])
+    )
+
+
+def bar_trades(trades: DataFrame) -> DataFrame:
+    """Valid trades once each, with only the fields bars need (price and size)."""
+    return dedup_trades(trades, carry=("price", "size"))
+
+
+def clean_trades(trades: DataFrame) -> DataFrame:
+    """The clean trade table: one row per valid trade with every field of its earliest
+    delivery, and ``late`` for trades received more than an hour after execution.
+    Extended-hours and late-report prints stay.
+
+    Plan: one shuffle on the high-cardinality key (symbol, ts, seq); a hot symbol spreads over
+    many keys, so it does not concentrate in one task. The aggregate is partial, so repeated
+    deliveries inside an input split collapse before the shuffle.
+    """
+    return dedup_trades(trades).select(
+        "symbol", "ts", "seq", "price", "size", "venue", "cond", "received_at",
+        (F.col("received_at") > F.col("ts") + F.expr(LATE_AFTER)).alias("late"),
     )
 
 

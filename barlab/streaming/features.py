@@ -125,7 +125,7 @@ def attach_vwap(features: DataFrame, intraday: DataFrame) -> DataFrame:
     needed = (intraday.withColumn("_wk", week_start("ts"))
               .join(weeks, ["symbol", "_wk"], "left_semi")
               .drop("_wk"))
-    return B.weekly_vwap(B.daily_vwap(needed), features)
+    return B.weekly_vwap(needed, features)
 
 
 def start_features(spark: SparkSession, bars_table: str, intraday_table: str, table: str,

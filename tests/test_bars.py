@@ -154,3 +154,19 @@ def test_intraday_volume_sums_to_weekly_volume(spark, small_dir):
               .agg(F.sum("volume").alias("v")))
     joined = weekly.join(summed, ["symbol", "ts"], "full")
     assert joined.where(F.col("v").isNull() | (F.col("v") != F.col("volume"))).count() == 0
+
+
+def test_weekly_vwap_equals_the_asof_definition(spark, small_dir):
+    """The aggregated weekly VWAP equals the running daily VWAP of the latest 15-minute bar
+    starting before the next week, found by a plain as-of join."""
+    from barlab.operators.align import align_asof
+
+    intraday = PB.load_intraday_bars(spark, small_dir)
+    weekly = PB.load_weekly_bars(spark, small_dir)
+    fast = B.weekly_vwap(intraday, weekly).select("symbol", "ts", "vwap")
+    slow = align_asof(weekly.select("symbol", "ts"), B.daily_vwap(intraday), ["vwap"])
+    joined = fast.join(slow.withColumnRenamed("vwap", "expected"), ["symbol", "ts"])
+    assert joined.count() == weekly.count()
+    off = joined.where(F.abs(F.col("vwap") - F.col("expected")) > 1e-9 * F.abs("expected"))
+    assert off.count() == 0
+    assert joined.where(F.col("vwap").isNull() != F.col("expected").isNull()).count() == 0
