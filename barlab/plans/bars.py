@@ -122,7 +122,7 @@ clean AS (
     ) WHERE rn = 1
 )"""
 
-WEEKLY_BARS_CTE = CLEAN_TRADES_CTE + """,
+WEEKLY_PART = """,
 counted AS (
     SELECT symbol, kind, ex_date, value FROM (
         SELECT *, row_number() OVER (PARTITION BY symbol, kind, ex_date
@@ -150,7 +150,9 @@ weekly AS (
     FROM week_ohlcv w LEFT JOIN week_actions a ON a.symbol = w.symbol AND a.ts = w.wk
 )"""
 
-ADJUSTED_BARS_CTE = WEEKLY_BARS_CTE + """,
+WEEKLY_BARS_CTE = CLEAN_TRADES_CTE + WEEKLY_PART
+
+ADJUSTED_PART = """,
 factored AS (
     SELECT *, (CASE WHEN lag(close) OVER w IS NULL THEN 1.0
                     ELSE 1.0 - CASE WHEN lag(close) OVER w = 0 THEN 0.0
@@ -166,7 +168,9 @@ adjusted AS (
     FROM factored
 )"""
 
-INTRADAY_BARS_CTE = CLEAN_TRADES_CTE + """,
+ADJUSTED_BARS_CTE = WEEKLY_BARS_CTE + ADJUSTED_PART
+
+INTRADAY_PART = """,
 quarter_trades AS (
     SELECT *, time_bucket(INTERVAL 15 MINUTE, ts) AS qt FROM clean
 ),
@@ -177,6 +181,21 @@ intraday AS (
     FROM quarter_trades GROUP BY symbol, qt
 )"""
 
+INTRADAY_BARS_CTE = CLEAN_TRADES_CTE + INTRADAY_PART
+
+DAILY_VWAP_PART = """,
+daily_vwap AS (
+    SELECT symbol, ts, CASE WHEN v = 0 THEN 0.0 ELSE pv / v END AS vwap
+    FROM (
+        SELECT symbol, ts,
+               sum((high + low + close) / 3.0 * volume) OVER w AS pv,
+               sum(volume) OVER w AS v
+        FROM intraday
+        WINDOW w AS (PARTITION BY symbol, CAST(ts AS DATE) ORDER BY ts
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    )
+)"""
+
 CLEAN_TRADES_SQL = "WITH" + CLEAN_TRADES_CTE + "\nSELECT * FROM clean"
 
 WEEKLY_BARS_SQL = "WITH" + WEEKLY_BARS_CTE + "\nSELECT * FROM weekly"
@@ -185,16 +204,7 @@ ADJUSTED_WEEKLY_BARS_SQL = "WITH" + ADJUSTED_BARS_CTE + "\nSELECT * FROM adjuste
 
 INTRADAY_BARS_SQL = "WITH" + INTRADAY_BARS_CTE + "\nSELECT * FROM intraday"
 
-DAILY_VWAP_SQL = "WITH" + INTRADAY_BARS_CTE + """
-SELECT symbol, ts, CASE WHEN v = 0 THEN 0.0 ELSE pv / v END AS vwap
-FROM (
-    SELECT symbol, ts,
-           sum((high + low + close) / 3.0 * volume) OVER w AS pv,
-           sum(volume) OVER w AS v
-    FROM intraday
-    WINDOW w AS (PARTITION BY symbol, CAST(ts AS DATE) ORDER BY ts
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)"""
+DAILY_VWAP_SQL = "WITH" + INTRADAY_BARS_CTE + DAILY_VWAP_PART + "\nSELECT * FROM daily_vwap"
 
 LATEST_ROWS_SQL = "WITH" + ADJUSTED_BARS_CTE + """
 SELECT * FROM adjusted

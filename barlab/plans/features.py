@@ -17,7 +17,15 @@ from barlab.operators.indicators import (
     add_indicators,
     indicator_columns,
 )
-from barlab.plans.bars import load_clean_trades
+from barlab.plans.bars import (
+    ADJUSTED_PART,
+    CLEAN_TRADES_CTE,
+    DAILY_VWAP_PART,
+    INTRADAY_PART,
+    WEEKLY_PART,
+    load_clean_trades,
+)
+from barlab.plans.indicators import AROON_CTE, MACD_CTE, ema_cte
 from barlab.session import new_run_dir
 from barlab.sources.tables import read_table
 from barlab.sources.trades import write_clean_trades
@@ -181,3 +189,75 @@ __all__ = [
     "feature_table",
     "supervised",
 ]
+
+
+# Reference SQL (DuckDB) of the trend table and everything built on it. VWAP is found with an
+# as-of join on the running daily VWAP of the 15-minute bars, the rule the table states.
+
+TREND_TABLE_CTE = (CLEAN_TRADES_CTE + WEEKLY_PART + ADJUSTED_PART + INTRADAY_PART
+                   + DAILY_VWAP_PART + """,
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+           lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS pc
+    FROM adjusted
+)""" + ema_cte("ema10", "numbered", "open", 10, 1) + MACD_CTE + AROON_CTE + """,
+cuts AS (
+    SELECT symbol, ts, ts + INTERVAL 7 DAY AS cut FROM numbered
+),
+week_vwap AS (
+    SELECT c.symbol, c.ts, d.vwap
+    FROM cuts c ASOF LEFT JOIN daily_vwap d ON c.symbol = d.symbol AND c.cut > d.ts
+),
+trend AS (
+    SELECT n.symbol, n.ts, n.open, n.high, n.low, n.close, n.volume, n.dividend,
+           CASE WHEN n.rn >= 10 THEN avg(n.open) OVER f10 END AS sma,
+           e.v AS ema, v.vwap, m.macd, m.macd_signal, m.macd_hist,
+           CASE WHEN n.rn > 10 THEN 100.0 * (10 - (n.rn - p.hi_rn)) / 10 END AS aroon_up,
+           CASE WHEN n.rn > 10 THEN 100.0 * (10 - (n.rn - p.lo_rn)) / 10 END AS aroon_down,
+           CASE WHEN n.rn >= 10 THEN avg(n.open) OVER f10 - 2.0 * stddev_pop(n.open) OVER f10
+                END AS bb_lower,
+           CASE WHEN n.rn >= 10 THEN avg(n.open) OVER f10 END AS bb_middle,
+           CASE WHEN n.rn >= 10 THEN avg(n.open) OVER f10 + 2.0 * stddev_pop(n.open) OVER f10
+                END AS bb_upper,
+           sum(CASE WHEN n.high = n.low THEN 0.0
+                    ELSE n.volume * ((n.close - n.low) - (n.high - n.close)) / (n.high - n.low)
+               END) OVER upto AS ad,
+           sum(CASE WHEN n.pc IS NULL THEN n.volume ELSE sign(n.close - n.pc) * n.volume END)
+               OVER upto::DOUBLE AS obv,
+           n.adjusted_close
+    FROM numbered n
+    LEFT JOIN ema10 e USING (symbol, rn)
+    LEFT JOIN macd m USING (symbol, rn)
+    LEFT JOIN positions p USING (symbol, rn)
+    LEFT JOIN week_vwap v ON v.symbol = n.symbol AND v.ts = n.ts
+    WINDOW f10 AS (PARTITION BY n.symbol ORDER BY n.ts ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+           upto AS (PARTITION BY n.symbol ORDER BY n.ts
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+labelled AS (
+    SELECT *, lead(adjusted_close) OVER (PARTITION BY symbol ORDER BY ts) AS label FROM trend
+),
+complete AS (
+    SELECT * FROM labelled
+    WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in
+                             ["symbol", "ts", *TREND_COLUMNS, "adjusted_close", "label"]) + """
+),
+dataset AS (
+    SELECT symbol, ts, """ + ", ".join(
+        f"CAST({c} AS DOUBLE) AS {c}" for c in TREND_FEATURES) + """, label,
+           CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY ts)
+                     <= floor(0.8 * count(*) OVER (PARTITION BY symbol))
+                THEN 'train' ELSE 'test' END AS split
+    FROM complete
+),
+train AS (
+    SELECT * FROM dataset WHERE split = 'train'
+)""")
+
+TREND_FEATURE_TABLE_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\nSELECT * FROM trend"
+
+ATTACH_LABELS_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\nSELECT * FROM labelled"
+
+DROP_INCOMPLETE_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\nSELECT * FROM complete"
+
+TREND_DATASET_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\nSELECT * FROM dataset"

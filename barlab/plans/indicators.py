@@ -215,7 +215,7 @@ OBV_SQL = _window_sql(
     "sum(CASE WHEN pc IS NULL THEN volume ELSE sign(close - pc) * volume END)"
     " OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE AS obv")
 
-_AROON_CTE = """,
+AROON_CTE = """,
 extremes AS (
     SELECT *, max(high) OVER (w ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS hh,
            min(low) OVER (w ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS ll
@@ -230,13 +230,13 @@ positions AS (
     GROUP BY a.symbol, a.ts, a.rn
 )"""
 
-AROON_SQL = ("WITH" + NUMBERED_CTE + _AROON_CTE + """
+AROON_SQL = ("WITH" + NUMBERED_CTE + AROON_CTE + """
 SELECT symbol, ts,
        CASE WHEN rn > 10 THEN 100.0 * (10 - (rn - hi_rn)) / 10 END AS aroon_up,
        CASE WHEN rn > 10 THEN 100.0 * (10 - (rn - lo_rn)) / 10 END AS aroon_down
 FROM positions""")
 
-AROONOSC_SQL = ("WITH" + NUMBERED_CTE + _AROON_CTE + """
+AROONOSC_SQL = ("WITH" + NUMBERED_CTE + AROON_CTE + """
 SELECT symbol, ts,
        CASE WHEN rn > 10 THEN 100.0 * (10 - (rn - hi_rn)) / 10
                               - 100.0 * (10 - (rn - lo_rn)) / 10 END AS aroonosc
@@ -307,3 +307,151 @@ MINUS_DI_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _WILDER_CTE + """
 SELECT n.symbol, n.ts, CASE WHEN w.atr IS NULL THEN NULL WHEN w.atr = 0 THEN 0.0
                             ELSE 100.0 * w.mdm / (10.0 * w.atr) END AS minus_di
 FROM numbered n LEFT JOIN wilder w USING (symbol, rn)""")
+
+
+def ema_cte(name: str, source: str, column: str, n: int, first_row: int) -> str:
+    """Recursive CTE ``name(symbol, rn, v)``: EMA(column, n) over ``source(symbol, rn, ...)``
+    whose ``column`` is present from row ``first_row``; seeded with the mean of its first n
+    values at row ``first_row + n - 1``."""
+    seed_row = first_row + n - 1
+    return f""",
+{name}_seed AS (
+    SELECT symbol, rn, avg({column}) OVER (PARTITION BY symbol ORDER BY rn
+                                           ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS seed
+    FROM {source}
+),
+{name} AS (
+    SELECT symbol, rn, seed AS v FROM {name}_seed WHERE rn = {seed_row}
+    UNION ALL
+    SELECT s.symbol, s.rn, e.v + 2.0 / {n + 1}.0 * (s.{column} - e.v)
+    FROM {name} e JOIN {source} s ON s.symbol = e.symbol AND s.rn = e.rn + 1
+)"""
+
+
+def values_cte(name: str, ema: str) -> str:
+    """``name(symbol, rn, x)``: every numbered row with the EMA ``ema`` as ``x`` (or NULL)."""
+    return f""",
+{name} AS (
+    SELECT n.symbol, n.rn, e.v AS x FROM numbered n LEFT JOIN {ema} e USING (symbol, rn)
+)"""
+
+
+def _nested_emas(levels: int, n: int = 10) -> str:
+    """E1..E<levels> of the open, each an EMA of the previous one."""
+    parts = ema_cte("e1", "numbered", "open", n, 1)
+    for k in range(2, levels + 1):
+        parts += values_cte(f"e{k - 1}_x", f"e{k - 1}")
+        parts += ema_cte(f"e{k}", f"e{k - 1}_x", "x", n, (k - 1) * (n - 1) + 1)
+    return parts
+
+
+def _join_emas(levels: int) -> str:
+    return " ".join(f"LEFT JOIN e{k} AS e{k}v USING (symbol, rn)" for k in range(1, levels + 1))
+
+
+DEMA_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _nested_emas(2) + """
+SELECT symbol, ts, 2.0 * e1v.v - e2v.v AS dema FROM numbered """ + _join_emas(2))
+
+TEMA_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _nested_emas(3) + """
+SELECT symbol, ts, 3.0 * e1v.v - 3.0 * e2v.v + e3v.v AS tema FROM numbered """ + _join_emas(3))
+
+_V = 0.7
+T3_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _nested_emas(6) + f"""
+SELECT symbol, ts,
+       {-_V ** 3!r} * e6v.v + {3 * _V ** 2 + 3 * _V ** 3!r} * e5v.v
+       + {-6 * _V ** 2 - 3 * _V - 3 * _V ** 3!r} * e4v.v
+       + {1 + 3 * _V + _V ** 3 + 3 * _V ** 2!r} * e3v.v AS t3
+FROM numbered """ + _join_emas(6))
+
+TRIX_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _nested_emas(3) + """,
+triple AS (
+    SELECT n.symbol, n.ts, n.rn, e3v.v AS e3,
+           lag(e3v.v) OVER (PARTITION BY n.symbol ORDER BY n.rn) AS prev
+    FROM numbered n LEFT JOIN e3 AS e3v USING (symbol, rn)
+)
+SELECT symbol, ts,
+       CASE WHEN e3 IS NULL OR prev IS NULL THEN NULL WHEN prev = 0 THEN 0.0
+            ELSE 100.0 * (e3 - prev) / prev END AS trix
+FROM triple""")
+
+MACD_CTE = (ema_cte("fast", "numbered", "open", 12, 1) + ema_cte("slow", "numbered", "open", 26, 1)
+            + """,
+macd_line AS (
+    SELECT n.symbol, n.rn, f.v - s.v AS line
+    FROM numbered n LEFT JOIN fast f USING (symbol, rn) LEFT JOIN slow s USING (symbol, rn)
+)""" + ema_cte("signal", "macd_line", "line", 9, 26) + """,
+macd AS (
+    SELECT n.symbol, n.ts, n.rn, m.line AS macd, g.v AS macd_signal, m.line - g.v AS macd_hist
+    FROM numbered n LEFT JOIN macd_line m USING (symbol, rn) LEFT JOIN signal g USING (symbol, rn)
+)""")
+
+MACD_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + MACD_CTE
+            + "\nSELECT symbol, ts, macd, macd_signal, macd_hist FROM macd")
+
+ADOSC_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + """,
+ad_line AS (
+    SELECT symbol, rn, sum(CASE WHEN high = low THEN 0.0
+                                ELSE volume * ((close - low) - (high - close)) / (high - low) END)
+               OVER (PARTITION BY symbol ORDER BY rn
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ad
+    FROM numbered
+)""" + ema_cte("ad_fast", "ad_line", "ad", 3, 1) + ema_cte("ad_slow", "ad_line", "ad", 10, 1) + """
+SELECT n.symbol, n.ts, f.v - s.v AS adosc
+FROM numbered n LEFT JOIN ad_fast f USING (symbol, rn) LEFT JOIN ad_slow s USING (symbol, rn)""")
+
+KAMA_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + """,
+changes AS (
+    SELECT *, abs(open - lag(open) OVER (PARTITION BY symbol ORDER BY rn)) AS step,
+           abs(open - lag(open, 10) OVER (PARTITION BY symbol ORDER BY rn)) AS move
+    FROM numbered
+),
+efficiency AS (
+    SELECT symbol, rn, open, move,
+           sum(step) OVER (PARTITION BY symbol ORDER BY rn
+                           ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS noise
+    FROM changes
+),
+kama_steps AS (
+    SELECT symbol, rn, open AS k FROM efficiency WHERE rn = 10
+    UNION ALL
+    SELECT e.symbol, e.rn,
+           s.k + power((CASE WHEN e.noise = 0 THEN 0.0 ELSE e.move / e.noise END)
+                       * (2.0 / 3.0 - 2.0 / 31.0) + 2.0 / 31.0, 2) * (e.open - s.k)
+    FROM kama_steps s JOIN efficiency e ON e.symbol = s.symbol AND e.rn = s.rn + 1
+)
+SELECT n.symbol, n.ts, CASE WHEN n.rn >= 11 THEN k.k END AS kama
+FROM numbered n LEFT JOIN kama_steps k USING (symbol, rn)""")
+
+_DX_CTE = _WILDER_CTE + """,
+directional AS (
+    SELECT n.symbol, n.ts, n.rn,
+           CASE WHEN w.atr IS NULL THEN NULL WHEN w.atr = 0 THEN 0.0
+                ELSE 100.0 * w.pdm / (10.0 * w.atr) END AS pdi,
+           CASE WHEN w.atr IS NULL THEN NULL WHEN w.atr = 0 THEN 0.0
+                ELSE 100.0 * w.mdm / (10.0 * w.atr) END AS mdi
+    FROM numbered n LEFT JOIN wilder w USING (symbol, rn)
+),
+dx_values AS (
+    SELECT symbol, ts, rn,
+           CASE WHEN pdi IS NULL THEN NULL WHEN pdi + mdi = 0 THEN 0.0
+                ELSE 100.0 * abs(pdi - mdi) / (pdi + mdi) END AS dx
+    FROM directional
+)"""
+
+DX_SQL = "WITH RECURSIVE" + NUMBERED_CTE + _DX_CTE + "\nSELECT symbol, ts, dx FROM dx_values"
+
+ADXR_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + _DX_CTE + """,
+adx_seed AS (
+    SELECT symbol, rn, avg(dx) OVER (PARTITION BY symbol ORDER BY rn
+                                     ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS seed
+    FROM dx_values
+),
+adx_steps AS (
+    SELECT symbol, rn, seed AS adx FROM adx_seed WHERE rn = 20
+    UNION ALL
+    SELECT d.symbol, d.rn, a.adx + (d.dx - a.adx) / 10.0
+    FROM adx_steps a JOIN dx_values d ON d.symbol = a.symbol AND d.rn = a.rn + 1
+)
+SELECT n.symbol, n.ts,
+       (a.adx + lag(a.adx, 10) OVER (PARTITION BY n.symbol ORDER BY n.rn)) / 2.0 AS adxr
+FROM numbered n LEFT JOIN adx_steps a USING (symbol, rn)""")

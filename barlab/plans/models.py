@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from barlab.models import scaling
 from barlab.models import training as TR
 from barlab.operators.bars import latest_rows
-from barlab.plans.features import TREND_FEATURES, TREND_INDICATORS, load_feature_table, \
-    load_trend_dataset
+from barlab.plans.features import (
+    TREND_FEATURES,
+    TREND_INDICATORS,
+    TREND_TABLE_CTE,
+    load_feature_table,
+    load_trend_dataset,
+)
 from barlab.session import new_run_dir
 from barlab.sources.publish import publish_predictions
 
@@ -155,3 +160,32 @@ def run_score_latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("forecast_id"))
     publish_predictions(forecasts, f"{run_dir}/predictions")
     return scored
+
+
+# Reference SQL (DuckDB) of the statistics, scaling and assembly jobs, built on the trend
+# dataset's SQL in ``plans.features``.
+
+FEATURE_MOMENTS_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, avg({c}) AS mean, stddev_pop({c}) AS stddev, "
+    f"count({c}) AS rows FROM train" for c in TREND_FEATURES)
+
+FEATURE_RANGES_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, min({c}) AS min, max({c}) AS max FROM train"
+    for c in TREND_FEATURES)
+
+ZSCORE_SCALE_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + """
+SELECT symbol, ts, split, label, """ + ",\n       ".join(
+    f"CASE WHEN (SELECT stddev_pop({c}) FROM train) = 0 THEN 0.0 ELSE ({c} - (SELECT avg({c}) "
+    f"FROM train)) / (SELECT stddev_pop({c}) FROM train) END AS {c}" for c in TREND_FEATURES) + """
+FROM dataset"""
+
+MINMAX_SCALE_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + """
+SELECT symbol, ts, split, label, """ + ",\n       ".join(
+    f"CASE WHEN (SELECT max({c}) FROM train) = (SELECT min({c}) FROM train) THEN 0.5 "
+    f"ELSE ({c} - (SELECT min({c}) FROM train)) / ((SELECT max({c}) FROM train) - "
+    f"(SELECT min({c}) FROM train)) END AS {c}" for c in TREND_FEATURES) + """
+FROM dataset"""
+
+ASSEMBLE_FEATURES_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + """
+SELECT symbol, ts, split, label, [""" + ", ".join(TREND_FEATURES) + """] AS features
+FROM dataset"""

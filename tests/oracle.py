@@ -75,6 +75,9 @@ def _close(a, b, tol):
         if isinstance(x, float) and isinstance(y, float):
             if abs(x - y) > tol * max(1.0, abs(x), abs(y)):
                 return False
+        elif isinstance(x, tuple) and isinstance(y, tuple):
+            if not _close(x, y, tol):
+                return False
         elif x != y:
             return False
     return True

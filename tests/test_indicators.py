@@ -23,7 +23,8 @@ from frames import bars_frame, column, series_bars
 SQL_INDICATORS = ["sma", "wma", "trima", "willr", "apo", "ppo", "mom", "roc", "rocr", "bop",
                   "cmo", "mfi", "ultosc", "bbands", "midpoint", "midprice", "trange", "ad",
                   "obv", "aroon", "aroonosc", "ema", "plus_dm", "minus_dm", "atr", "natr",
-                  "plus_di", "minus_di"]
+                  "plus_di", "minus_di", "macd", "dema", "tema", "t3", "trix", "adosc", "kama",
+                  "dx", "adxr"]
 
 
 @pytest.mark.parametrize("name", SQL_INDICATORS)
