@@ -455,3 +455,48 @@ adx_steps AS (
 SELECT n.symbol, n.ts,
        (a.adx + lag(a.adx, 10) OVER (PARTITION BY n.symbol ORDER BY n.rn)) / 2.0 AS adxr
 FROM numbered n LEFT JOIN adx_steps a USING (symbol, rn)""")
+
+
+def _sar_update(is_long: str, stop: str, ext: str, f: str, high: str, low: str) -> str:
+    """SQL for the state after one bar: is_long, stop (the emitted value), ext, f."""
+    hit_long = f"(({is_long}) AND {low} <= {stop})"
+    hit_short = f"(NOT ({is_long}) AND {high} >= {stop})"
+    new_high = f"(({is_long}) AND {high} > {ext})"
+    new_low = f"(NOT ({is_long}) AND {low} < {ext})"
+    return f"""CASE WHEN {hit_long} OR {hit_short} THEN NOT ({is_long}) ELSE ({is_long}) END
+               AS is_long,
+           CASE WHEN {hit_long} THEN greatest({ext}, {high})
+                WHEN {hit_short} THEN least({ext}, {low}) ELSE {stop} END AS stop,
+           CASE WHEN {hit_long} THEN {low} WHEN {hit_short} THEN {high}
+                WHEN {new_high} THEN {high} WHEN {new_low} THEN {low} ELSE {ext} END AS ext,
+           CASE WHEN {hit_long} OR {hit_short} THEN 0.02
+                WHEN {new_high} OR {new_low} THEN least({f} + 0.02, 0.2) ELSE {f} END AS f"""
+
+
+_FIRST_SHORT = "((pl - low) > 0 AND (pl - low) > (high - ph))"
+
+SAR_SQL = ("WITH RECURSIVE" + NUMBERED_CTE + f""",
+sar_rows AS (
+    SELECT symbol, rn, high, low, lag(high) OVER w AS ph, lag(low) OVER w AS pl
+    FROM numbered WINDOW w AS (PARTITION BY symbol ORDER BY rn)
+),
+sar_start AS (
+    SELECT symbol, rn, high, low, NOT {_FIRST_SHORT} AS l0,
+           CASE WHEN NOT {_FIRST_SHORT} THEN pl ELSE ph END AS s0,
+           CASE WHEN NOT {_FIRST_SHORT} THEN high ELSE low END AS e0
+    FROM sar_rows WHERE rn = 2
+),
+sar_steps AS (
+    SELECT symbol, rn, {_sar_update("l0", "s0", "e0", "0.02", "high", "low")}
+    FROM sar_start
+    UNION ALL
+    SELECT x.symbol, x.rn, {_sar_update("s.is_long", "g.es", "s.ext", "s.f", "x.high", "x.low")}
+    FROM sar_steps s
+    JOIN sar_rows c ON c.symbol = s.symbol AND c.rn = s.rn
+    JOIN sar_rows x ON x.symbol = s.symbol AND x.rn = s.rn + 1,
+    LATERAL (SELECT CASE WHEN s.is_long
+                         THEN least(s.stop + s.f * (s.ext - s.stop), c.low, c.pl)
+                         ELSE greatest(s.stop + s.f * (s.ext - s.stop), c.high, c.ph)
+                    END AS es) g
+)
+SELECT n.symbol, n.ts, s.stop AS sar FROM numbered n LEFT JOIN sar_steps s USING (symbol, rn)""")

@@ -1,8 +1,9 @@
 """Closed weekly and 15-minute bars from a streaming trade feed.
 
-Event time is the trade's ``ts``; the watermark trails the greatest ``ts`` seen by the allowed
-lateness. Re-deliveries are dropped within the watermark, and a bar is emitted once, in
-append mode, when the watermark passes the end of its period.
+Event time is the trade's ``ts``; the watermark trails the greatest ``ts`` of every delivered
+print (usable or not) by the allowed lateness. Re-deliveries are dropped within the
+watermark, and a bar is emitted once, in append mode, when the watermark passes the end of
+its period.
 """
 
 from __future__ import annotations
@@ -38,12 +39,13 @@ def closed_bars(trades: DataFrame, period: tuple[str, str | None], lateness: str
     """OHLCV (and trade count) per symbol and period, emitted once the period is closed."""
     length, start = period
     valid = (
-        trades.select(normalize_symbol("symbol").alias("symbol"), "ts", "seq", "price", "size")
+        trades.withColumn("event_time", event_time())
+        .withWatermark("event_time", lateness)
+        .select(normalize_symbol("symbol").alias("symbol"), "ts", "seq", "price", "size",
+                "event_time")
         .where(F.col("price").isNotNull() & (F.col("price") > 0)
                & F.col("size").isNotNull() & (F.col("size") > 0)
                & F.col("symbol").isNotNull() & F.col("ts").isNotNull())
-        .withColumn("event_time", event_time())
-        .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["symbol", "ts", "seq"])
     )
     window = (F.window("event_time", length, startTime=start) if start
