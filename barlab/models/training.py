@@ -50,7 +50,7 @@ class NetworkSettings:
     epochs_per_round: int = 4
     batch: int = 8
     learning_rate: float = 0.001
-    partitions: int = 4
+    partitions: int = 0  # 0: the cluster's default parallelism
     seed: int = SEED
 
 

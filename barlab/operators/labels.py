@@ -32,12 +32,20 @@ def shift_label(df: DataFrame, col: str = "adjusted_close", horizon: int = 1) ->
     return with_label(df, col, horizon).where(F.col("label").isNotNull())
 
 
-def time_split(df: DataFrame, ratio: float = 0.8, name: str = "split") -> DataFrame:
+def time_split(df: DataFrame, ratio: float = 0.8, name: str = "split",
+               cutoff=None) -> DataFrame:
     """Per symbol, the oldest ``floor(ratio * n)`` rows are 'train' and the rest 'test'.
 
     No shuffling of rows: every train row of a symbol is older than every test row. Both
     window functions share one partitioning, so this costs one shuffle by symbol.
+
+    With ``cutoff`` (a timestamp), rows before it train and the rest test, for every symbol
+    alike; use it when one model pools symbols with different histories, so no training row
+    comes from after another symbol's test period began. No window is needed then.
     """
+    if cutoff is not None:
+        before = F.col("ts") < F.lit(cutoff)
+        return df.withColumn(name, F.when(before, F.lit("train")).otherwise(F.lit("test")))
     n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
     rn = F.row_number().over(by_symbol())
     cut = F.floor(F.lit(ratio) * n)

@@ -13,10 +13,10 @@ from barlab.operators.indicators import (
     ALL_INDICATORS,
     INDICATOR_COLUMNS,
     TREND_INDICATORS,
-    WEAK_FOR_TREES,
     add_indicators,
     indicator_columns,
 )
+from barlab.operators.projections import WEAK_TREE_FEATURES, drop_weak_features
 from barlab.plans.bars import (
     ADJUSTED_PART,
     CLEAN_TRADES_CTE,
@@ -35,8 +35,6 @@ BAR_FEATURES = ["open", "high", "low", "close", "volume", "dividend"]
 TREND_COLUMNS = BAR_FEATURES + indicator_columns(TREND_INDICATORS)
 TREND_FEATURES = TREND_COLUMNS  # the 19 model inputs of the trend dataset, in order
 
-# Columns the original tree models left out of the full table (53 of 60 features remain).
-WEAK_TREE_COLUMNS = ["ht_dcphase", "ht_trendline", "aroonosc", "roc", "ppo", "macd_signal", "t3"]
 
 
 def feature_table(weekly: DataFrame, intraday: DataFrame,
@@ -154,7 +152,7 @@ def full_feature_columns() -> list[str]:
 
 def tree_feature_columns() -> list[str]:
     """The 53 features of the original tree models: the full table without the weak ones."""
-    return [c for c in full_feature_columns() if c not in WEAK_TREE_COLUMNS]
+    return [c for c in full_feature_columns() if c not in WEAK_TREE_FEATURES]
 
 
 def run_tree_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +164,7 @@ def run_tree_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [n for n in ALL_INDICATORS
              if any(c in cols for c in INDICATOR_COLUMNS[n])]
     table = load_feature_table(spark, data_dir, names)
-    return table.select("symbol", "ts", *cols, "adjusted_close")
+    return drop_weak_features(table).select("symbol", "ts", *cols, "adjusted_close")
 
 
 def build_training_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -183,12 +181,6 @@ def run_build_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_training_dataset(spark, data_dir, new_run_dir(spark, "training_dataset"))
 
 
-__all__ = [
-    "WEAK_FOR_TREES",
-    "attach_labels",
-    "feature_table",
-    "supervised",
-]
 
 
 # Reference SQL (DuckDB) of the trend table and everything built on it. VWAP is found with an

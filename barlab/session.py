@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -35,34 +35,38 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/barlab/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _package_zip() -> bytes:
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            if "__pycache__" in folder:
+                continue
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    return buffer.getvalue()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``barlab`` importable by Python workers (pandas UDFs, grouped maps).
 
-    Zips the installed package once per SparkContext and registers it with ``addPyFile``,
+    Zips the package once per SparkContext into the shared work root (through the Hadoop
+    file system, so any store Spark can write works) and registers it with ``addPyFile``,
     the same mechanism as ``spark-submit --py-files``.
     """
     sc = spark.sparkContext
     if getattr(sc, _SHIPPED_ATTR, False):
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="barlab-pyfiles-")
-    archive = os.path.join(staging, "barlab.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(pkg_dir):
-            if "__pycache__" in folder:
-                continue
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = f"{new_run_dir(spark, 'pyfiles')}/barlab.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(_package_zip()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     setattr(sc, _SHIPPED_ATTR, True)

@@ -170,3 +170,24 @@ def test_weekly_vwap_equals_the_asof_definition(spark, small_dir):
     off = joined.where(F.abs(F.col("vwap") - F.col("expected")) > 1e-9 * F.abs("expected"))
     assert off.count() == 0
     assert joined.where(F.col("vwap").isNull() != F.col("expected").isNull()).count() == 0
+
+
+def test_time_split_with_a_cutoff(spark):
+    bars = bars_frame(spark, {"S": [{"close": c} for c in (1, 2, 3, 4)],
+                              "T": [{"close": c} for c in (5, 6)]})
+    split = L.time_split(bars, cutoff=dt.datetime(2020, 1, 13))
+    got = sorted((r.symbol, r.split) for r in split.collect())
+    assert got == [("S", "test"), ("S", "test"), ("S", "train"), ("S", "train"),
+                   ("T", "test"), ("T", "train")]
+
+
+def test_projection_steps(spark):
+    from barlab.operators import projections as P
+
+    df = spark.createDataFrame([("S", dt.datetime(2020, 1, 6), 1.0, 2.0, 3.0, 4.0, "train")],
+                               "symbol string, ts timestamp_ntz, open double, roc double, "
+                               "adjusted_close double, label double, split string")
+    assert P.value_columns(df).columns[0] == "ts"
+    assert P.move_label_last(df, "open", "first_open").columns[-1] == "first_open"
+    assert P.select_features(df).columns == ["symbol", "ts", "open", "roc", "adjusted_close"]
+    assert "roc" not in P.drop_weak_features(df).columns
