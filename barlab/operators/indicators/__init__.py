@@ -6,7 +6,7 @@ window indicator first (one shuffle by symbol), then a single recurrence pass, w
 that partitioning, so a full feature table costs one shuffle of the bars.
 
 All indicators use ``n = 10`` rows and the bar's open as the price series by default, the
-request parameters of the vendor the original pipeline downloaded them from.
+request parameters of the vendor whose landed series they line up with.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from barlab.operators.indicators import window as wi
 from barlab.operators.indicators.scan import KERNELS, scan
 
-# Indicator names in the order the original pipeline requested them, with their columns.
+# Indicator names in the column order of the full feature table, with their columns.
 INDICATOR_COLUMNS: dict[str, tuple[str, ...]] = {
     "SMA": ("sma",),
     "EMA": ("ema",),
@@ -70,10 +70,10 @@ INDICATOR_COLUMNS: dict[str, tuple[str, ...]] = {
 
 ALL_INDICATORS = tuple(INDICATOR_COLUMNS)
 
-# The trend-following subset the original pipeline planned a separate table for.
+# The trend-following subset, which has a feature table of its own.
 TREND_INDICATORS = ("SMA", "EMA", "VWAP", "MACD", "AROON", "BBANDS", "AD", "OBV")
 
-# Indicators the original tree models dropped as weak (by feature importance).
+# Indicators left out of the tree models as weak (by feature importance).
 WEAK_FOR_TREES = ("HT_DCPHASE", "HT_TRENDLINE", "AROONOSC", "ROC", "PPO", "MACD_Signal", "T3")
 
 WINDOW_INDICATORS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -15,7 +15,7 @@ def with_label(df: DataFrame, col: str = "adjusted_close", horizon: int = 1,
                name: str = "label") -> DataFrame:
     """Add ``name`` = ``col`` of the row ``horizon`` rows later in the symbol's ts order.
 
-    ``horizon=-1`` takes the previous row instead, the direction the original scripts used.
+    ``horizon=-1`` takes the previous row instead.
     Rows without such a neighbour get NULL; nothing is dropped.
     """
     if horizon == 0:

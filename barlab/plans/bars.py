@@ -104,7 +104,7 @@ def run_sma_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return sma_forecast_error(load_adjusted_bars(spark, data_dir))
 
 
-# Reference SQL (DuckDB) of the jobs above, over tables registered under their own names.
+# Equivalent SQL (DuckDB) of the jobs above, over tables registered under their own names.
 # The CTEs build on each other; each *_SQL constant is a complete query.
 
 CLEAN_TRADES_CTE = """

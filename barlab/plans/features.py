@@ -151,7 +151,7 @@ def full_feature_columns() -> list[str]:
 
 
 def tree_feature_columns() -> list[str]:
-    """The 53 features of the original tree models: the full table without the weak ones."""
+    """The 53 tree-model features: the full table without the weak ones."""
     return [c for c in full_feature_columns() if c not in WEAK_TREE_FEATURES]
 
 
@@ -183,7 +183,7 @@ def run_build_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) of the trend table and everything built on it. VWAP is found with an
+# Equivalent SQL (DuckDB) of the trend table and everything built on it. VWAP is found with an
 # as-of join on the running daily VWAP of the 15-minute bars, the rule the table states.
 
 TREND_TABLE_CTE = (CLEAN_TRADES_CTE + WEEKLY_PART + ADJUSTED_PART + INTRADAY_PART

@@ -82,7 +82,7 @@ def run_forecast_accuracy_by_symbol(spark: SparkSession, data_dir: str) -> DataF
     return forecast_accuracy_by_symbol(load_ledger(spark, data_dir))
 
 
-# Reference SQL (DuckDB) of the jobs above, over tables registered under their own names.
+# Equivalent SQL (DuckDB) of the jobs above, over tables registered under their own names.
 
 VALID_FORECASTS_CTE = """
 valid AS (

@@ -81,7 +81,7 @@ run_ht_dcphase = _job("HT_DCPHASE")
 run_ht_phasor = _job("HT_PHASOR")
 
 
-# Reference SQL (DuckDB) of the window indicators, over the input tables registered under
+# Equivalent SQL (DuckDB) of the window indicators, over the input tables registered under
 # their own names. Rows are numbered per symbol (rn); each indicator masks its warm-up.
 
 

@@ -27,6 +27,6 @@ def run_write_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, ADJUSTED_BARS)
 
 
-# Reference SQL (DuckDB): a round trip returns the adjusted weekly bars unchanged.
+# Equivalent SQL (DuckDB): a round trip returns the adjusted weekly bars unchanged.
 WRITE_READ_CSV_SQL = ADJUSTED_WEEKLY_BARS_SQL
 WRITE_CSV_GZIP_SQL = ADJUSTED_WEEKLY_BARS_SQL

@@ -162,7 +162,7 @@ def run_score_latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-# Reference SQL (DuckDB) of the statistics, scaling and assembly jobs, built on the trend
+# Equivalent SQL (DuckDB) of the statistics, scaling and assembly jobs, built on the trend
 # dataset's SQL in ``plans.features``.
 
 FEATURE_MOMENTS_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\n" + "\nUNION ALL\n".join(

@@ -92,7 +92,7 @@ def run_listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                             load_weekly_bars(spark, data_dir))
 
 
-# Reference SQL (DuckDB) of the two reports.
+# Equivalent SQL (DuckDB) of the two reports.
 
 TRADE_QUALITY_REPORT_SQL = """
 WITH keyed AS (

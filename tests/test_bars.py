@@ -1,4 +1,4 @@
-"""Trades to bars: reference SQL, hand cases and laws."""
+"""Trades to bars: equivalent SQL, hand cases and laws."""
 
 from __future__ import annotations
 
@@ -29,16 +29,16 @@ BAR_QUERIES = [
 
 
 @pytest.mark.parametrize("job,sql", BAR_QUERIES, ids=[j.__name__ for j, _ in BAR_QUERIES])
-def test_bar_jobs_match_reference_sql(spark, small_dir, job, sql):
+def test_bar_jobs_match_equivalent_sql(spark, small_dir, job, sql):
     assert oracle.compare(job(spark, small_dir), small_dir, sql) == []
 
 
 @pytest.mark.parametrize("job,sql", BAR_QUERIES[:3], ids=[j.__name__ for j, _ in BAR_QUERIES[:3]])
-def test_bar_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_bar_jobs_match_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert oracle.compare(job(spark, odd_dir), odd_dir, sql) == []
 
 
-def test_clean_trades_job_matches_reference_sql(spark, small_dir):
+def test_clean_trades_job_matches_equivalent_sql(spark, small_dir):
     assert oracle.compare(PB.run_clean_trades(spark, small_dir), small_dir,
                           PB.CLEAN_TRADES_SQL) == []
 

@@ -1,4 +1,4 @@
-"""The trend feature table, the supervised dataset and the scalers against reference SQL."""
+"""The trend feature table, the supervised dataset and the scalers against equivalent SQL."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_feature_jobs_match_reference_sql(spark, small_dir, job, sql):
+def test_feature_jobs_match_equivalent_sql(spark, small_dir, job, sql):
     assert oracle.compare(job(spark, small_dir), small_dir, sql) == []
 
 

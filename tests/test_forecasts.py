@@ -20,12 +20,12 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_forecast_jobs_match_reference_sql(spark, small_dir, job, sql):
+def test_forecast_jobs_match_equivalent_sql(spark, small_dir, job, sql):
     assert oracle.compare(job(spark, small_dir), small_dir, sql) == []
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_forecast_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_forecast_jobs_match_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert oracle.compare(job(spark, odd_dir), odd_dir, sql) == []
 
 

@@ -1,4 +1,4 @@
-"""Indicators: reference SQL, hand-computed cases, brute-force recurrences and laws."""
+"""Indicators: equivalent SQL, hand-computed cases, brute-force recurrences and laws."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ SQL_INDICATORS = ["sma", "wma", "trima", "willr", "apo", "ppo", "mom", "roc", "r
 
 
 @pytest.mark.parametrize("name", SQL_INDICATORS)
-def test_indicator_matches_reference_sql(spark, small_dir, name):
+def test_indicator_matches_equivalent_sql(spark, small_dir, name):
     job = getattr(PI, f"run_{name}")
     sql = getattr(PI, f"{name.upper()}_SQL")
     assert oracle.compare(job(spark, small_dir), small_dir, sql) == []

@@ -1,4 +1,4 @@
-"""Data-quality reports against reference SQL, on regular and odd rows."""
+"""Data-quality reports against equivalent SQL, on regular and odd rows."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ REPORTS = [(Q.run_trade_quality_report, Q.TRADE_QUALITY_REPORT_SQL),
 
 
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[j.__name__ for j, _ in REPORTS])
-def test_reports_match_reference_sql(spark, small_dir, odd_dir, job, sql):
+def test_reports_match_equivalent_sql(spark, small_dir, odd_dir, job, sql):
     for d in (small_dir, odd_dir):
         assert oracle.compare(job(spark, d), d, sql) == []
 
