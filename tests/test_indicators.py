@@ -184,3 +184,22 @@ def test_bounded_oscillators_stay_in_range(spark, small_dir):
         df = getattr(PI, f"run_{name}")(spark, small_dir)
         bad = df.where((F.col(name) < lo - 1e-9) | (F.col(name) > hi + 1e-9)).count()
         assert bad == 0, name
+
+
+def test_results_ignore_input_order_and_partitioning(spark, small_dir):
+    from barlab.operators import bars as B
+    from barlab.sources.tables import read_table
+    from barlab.sources.trades import bar_trades
+
+    trades = read_table(spark, small_dir, "trades")
+    actions = read_table(spark, small_dir, "actions")
+    names = ["SMA", "MACD", "AROON", "SAR", "HT_DCPERIOD", "OBV"]
+    cols = ["symbol", "ts"] + [c for n in names for c in INDICATOR_COLUMNS[n]]
+
+    def table(t):
+        return add_indicators(B.weekly_bars(bar_trades(t), actions), names).select(*cols)
+
+    base = table(trades)
+    shuffled = table(trades.repartition(7).orderBy(F.rand(seed=3)))
+    assert oracle.normalized(tuple(r) for r in base.collect()) == \
+        oracle.normalized(tuple(r) for r in shuffled.collect())

@@ -99,3 +99,15 @@ def test_closed_bars_equal_batch_bars_across_a_restart(spark, tmp_path):
     assert ledger.select(*expected.columns).exceptAll(expected).count() == 0
     aaa = ledger.where("symbol = 'AAA'").first()
     assert aaa.prediction == 52.0 and aaa.model == "random_forest"
+
+
+def test_rerun_on_the_same_checkpoint_changes_nothing(spark, tmp_path):
+    trades = _trades(spark, weeks=6, seed=8)
+    actions = spark.createDataFrame([], ACTIONS)
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "bars"), str(tmp_path / "ck")
+    _land(trades, landing, START, START + dt.timedelta(weeks=6))
+    SB.start_weekly_bars(spark, f"{landing}/*", actions, table, ckpt).awaitTermination()
+    first = sorted(tuple(r) for r in SB.read_table(spark, table).collect())
+    SB.start_weekly_bars(spark, f"{landing}/*", actions, table, ckpt).awaitTermination()
+    again = sorted(tuple(r) for r in SB.read_table(spark, table).collect())
+    assert first == again and len(first) > 0
