@@ -16,8 +16,11 @@ from barlab.plans.features import (
     TREND_FEATURES,
     TREND_INDICATORS,
     TREND_TABLE_CTE,
+    full_feature_columns,
     load_feature_table,
     load_trend_dataset,
+    supervised,
+    tree_feature_columns,
 )
 from barlab.session import new_run_dir
 from barlab.sources.publish import publish_predictions
@@ -127,6 +130,29 @@ def run_train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFram
     return train_and_compare(spark, data_dir, f"{new_run_dir(spark, 'models')}/models")
 
 
+def train_and_compare_full(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """The three models on the full weekly feature table: the trees on the 53 features left
+    after dropping the weak ones, the network on all 60. Same split rule, settings and report
+    as ``train_and_compare``; the Hilbert warm-up makes the first 63 bars of a symbol
+    incomplete, so the split starts later."""
+    full, trees = full_feature_columns(), tree_feature_columns()
+    ds = TR.persisted(supervised(load_feature_table(spark, data_dir), full))
+    models = {
+        "random_forest": TR.fit_random_forest(ds, trees, FOREST),
+        "boosted_trees": TR.fit_boosted_trees(ds, trees, BOOST),
+        "neural_network": TR.fit_network(ds, full, NETWORK),
+    }
+    TR.save_models(models, model_dir)
+    report = TR.compare({name: TR.test_predictions(m, ds) for name, m in models.items()}, ds)
+    return spark.createDataFrame(report.collect(), report.schema)
+
+
+def run_train_and_compare_full_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE of the three models trained on the full feature table (53 features for
+    the trees, 60 for the network) against the mean-label baseline."""
+    return train_and_compare_full(spark, data_dir, f"{new_run_dir(spark, 'full_models')}/models")
+
+
 def score_latest(spark: SparkSession, features: DataFrame, model_dir: str) -> DataFrame:
     """Forecast next week's adjusted close from each symbol's newest complete feature row.
 

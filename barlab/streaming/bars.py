@@ -27,11 +27,17 @@ def event_time(ts: str = "ts") -> Column:
                     F.lit("Z")).cast("timestamp")
 
 
-def read_trade_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The landed trade files as a stream, with the declared schema, oldest files first."""
-    return (spark.readStream.schema(TRADES)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def read_trade_stream(spark: SparkSession, landing: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """The landed trade files as a stream, with the declared schema, oldest files first.
+
+    By default a micro-batch takes every file landed since the last one; the watermark only
+    advances between micro-batches, so late prints inside one batch are never dropped.
+    """
+    reader = spark.readStream.schema(TRADES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def closed_bars(trades: DataFrame, period: tuple[str, str | None], lateness: str = "14 days"

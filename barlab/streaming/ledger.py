@@ -19,10 +19,10 @@ def start_error_ledger(spark: SparkSession, landing: str, bars_table: str, valid
 
     Running RMSE depends on every earlier week of a (symbol, model), so a late re-run
     restates the later rows of that pair; only the batch's symbols are recomputed. Closed
-    weekly bars come from the bar stream's table.
+    weekly bars come from the bar stream's table. The valid forecast is the latest by
+    ``made_at`` whatever the arrival order, so files may arrive in any order.
     """
-    stream = (spark.readStream.schema(FORECASTS).option("maxFilesPerTrigger", 1)
-              .parquet(landing))
+    stream = spark.readStream.schema(FORECASTS).parquet(landing)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
