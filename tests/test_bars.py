@@ -175,10 +175,11 @@ def test_weekly_vwap_equals_the_asof_definition(spark, small_dir):
 def test_time_split_with_a_cutoff(spark):
     bars = bars_frame(spark, {"S": [{"close": c} for c in (1, 2, 3, 4)],
                               "T": [{"close": c} for c in (5, 6)]})
-    split = L.time_split(bars, cutoff=dt.datetime(2020, 1, 13))
-    got = sorted((r.symbol, r.split) for r in split.collect())
-    assert got == [("S", "test"), ("S", "test"), ("S", "train"), ("S", "train"),
-                   ("T", "test"), ("T", "train")]
+    split = L.time_split(bars, cutoff=dt.datetime(2020, 1, 20))
+    got = sorted((r.symbol, str(r.ts.date()), r.split) for r in split.collect())
+    assert got == [("S", "2020-01-06", "train"), ("S", "2020-01-13", "train"),
+                   ("S", "2020-01-20", "test"), ("S", "2020-01-27", "test"),
+                   ("T", "2020-01-06", "train"), ("T", "2020-01-13", "train")]
 
 
 def test_projection_steps(spark):
