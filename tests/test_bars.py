@@ -49,6 +49,7 @@ def _trade(symbol, ts, seq, price, size, received_at, venue="N", cond=None):
 
 def test_clean_trades_normalises_dedups_and_quarantines(spark):
     t0 = dt.datetime(2024, 1, 2, 10, 0)
+    # made-up prints for the test, one per rule
     rows = [
         _trade("abc ", t0, 1, 10.0, 5, t0 + dt.timedelta(seconds=1)),
         _trade("ABC", t0, 1, 10.0, 5, t0 + dt.timedelta(days=2)),      # re-delivery
@@ -76,6 +77,7 @@ def test_clean_trades_ignores_repeated_rows(spark, odd_dir):
 
 def test_weekly_open_close_follow_ts_then_seq(spark):
     t = dt.datetime(2024, 1, 3, 10, 0)
+    # made-up prints for the test
     rows = [
         _trade("X", t, 7, 2.0, 1, t),
         _trade("X", t, 3, 1.0, 1, t),       # same ts, lower seq: the open
@@ -93,6 +95,7 @@ def test_weekly_open_close_follow_ts_then_seq(spark):
 
 def test_latest_announcement_of_an_action_counts(spark):
     a = dt.datetime(2024, 1, 1)
+    # made-up announcements for the test
     rows = [
         (1, "X", "dividend", dt.date(2024, 1, 10), 0.5, a, "USD"),
         (2, "X", "dividend", dt.date(2024, 1, 10), 0.7, a + dt.timedelta(days=1), "USD"),

@@ -31,6 +31,7 @@ def test_forecast_jobs_match_equivalent_sql_on_odd_rows(spark, odd_dir, job, sql
 
 def test_publishing_replaces_only_the_weeks_present(spark, tmp_path):
     made = dt.datetime(2024, 1, 6)
+    # made-up logged forecasts for the test
     first = spark.createDataFrame([
         (1, "AAA", "random_forest", made, dt.date(2024, 1, 8), 1.0),
         (2, "AAA", "random_forest", made, dt.date(2024, 1, 15), 2.0),

@@ -43,6 +43,7 @@ def test_bar_csv_jobs_return_the_input(spark, small_dir):
 
 
 def _folder(spark, tmp_path):
+    """A made-up landed folder for the test: three top-level CSV files and a subfolder."""
     folder = tmp_path / "landed"
     (folder / "old").mkdir(parents=True)
     (folder / "stock.csv").write_text("ts,open,adjusted_close\n2024-01-01,1.5,1.4\n"

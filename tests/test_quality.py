@@ -22,6 +22,7 @@ def test_reports_match_equivalent_sql(spark, small_dir, odd_dir, job, sql):
 
 def test_trade_quality_counts(spark):
     t = dt.datetime(2024, 1, 2, 10)
+    # made-up deliveries for the test
     rows = [("abc", t, 1, 1.0, 1, "N", None, t),
             ("ABC", t, 1, 1.0, 1, "N", None, t + dt.timedelta(days=1)),
             ("ABC", t, 2, 1.0, 1, "N", None, t + dt.timedelta(hours=2)),
