@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlab.schemas import INPUT_SCHEMAS
 
@@ -18,3 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     materialised; callers select and filter, Catalyst does the rest.
     """
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def wall_clock_timestamps(df: DataFrame) -> DataFrame:
+    """Zone-less timestamps as ``timestamp_ntz``: inference reads them in the session time
+    zone, and converting back in the same zone restores the written wall-clock values."""
+    return df.select(*[
+        F.col(f.name).cast("timestamp_ntz").alias(f.name)
+        if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
