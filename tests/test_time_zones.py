@@ -40,3 +40,28 @@ def test_inferred_csv_timestamps_keep_their_wall_clock(new_york, tmp_path):
     rows = df.orderBy("v").collect()
     assert [str(r.ts) for r in rows] == ["2024-01-08 00:00:00", "2024-11-03 01:30:00",
                                          "2024-07-01 23:59:59.500000"]
+
+
+def test_stream_windows_fall_on_wall_clock_weeks(new_york, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from barlab.operators import bars as B
+    from barlab.schemas import ACTIONS
+    from barlab.sources.trades import clean_trades
+    from barlab.streaming import bars as SB
+    from test_streaming import START, _land, _trades
+
+    trades = _trades(new_york, weeks=8, seed=11)
+    actions = new_york.createDataFrame([], ACTIONS)
+    landing, table = str(tmp_path / "in"), str(tmp_path / "bars")
+    _land(trades, landing, START, START + dt.timedelta(weeks=8))
+    SB.start_weekly_bars(new_york, f"{landing}/*", actions, table,
+                         str(tmp_path / "ck")).awaitTermination()
+    cut = trades.agg(F.max("ts")).first()[0] - dt.timedelta(days=14)
+    batch = B.weekly_bars(clean_trades(trades), actions).where(
+        F.col("ts") + F.expr("INTERVAL 7 DAYS") <= F.lit(cut))
+    streamed = SB.read_table(new_york, table).select(*batch.columns)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
