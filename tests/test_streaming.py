@@ -111,3 +111,44 @@ def test_rerun_on_the_same_checkpoint_changes_nothing(spark, tmp_path):
     SB.start_weekly_bars(spark, f"{landing}/*", actions, table, ckpt).awaitTermination()
     again = sorted(tuple(r) for r in SB.read_table(spark, table).collect())
     assert first == again and len(first) > 0
+
+
+def test_stream_scoring_publishes_each_complete_row_once(spark, tmp_path):
+    from barlab.models import training as TR
+    from barlab.streaming import score as SS
+
+    cols = [c for c in SF.FEATURE_COLUMNS if c not in ("symbol", "ts")]
+    rng = np.random.default_rng(21)
+    # made-up feature rows for the test; the last one lacks a feature and is not scored
+    rows = []
+    for i in range(40):
+        values = [float(v) for v in rng.normal(50, 5, size=len(cols))]
+        rows.append(("AAA", dt.datetime(2024, 1, 1) + dt.timedelta(weeks=i),
+                     *[int(v) if c == "volume" else v for c, v in zip(cols, values)]))
+    last = list(rows[-1])
+    last[2 + cols.index("vwap")] = None
+    rows[-1] = tuple(last)
+    features = spark.createDataFrame(rows, SF.FEATURE_TABLE_SCHEMA)
+    train = (features.na.drop().withColumn("label", F.col("close") + 1.0)
+             .withColumn("split", F.lit("train")))
+    small = TR.ForestSettings(trees=3, depth=3)
+    models = {"random_forest": TR.fit_random_forest(train, cols, small),
+              "other_forest": TR.fit_random_forest(train, cols, TR.ForestSettings(trees=2,
+                                                                                  depth=2))}
+    table = str(tmp_path / "features")
+    features.where("ts < '2024-06-01'").write.parquet(f"{table}/batch-000000001")
+    out, ckpt = str(tmp_path / "published"), str(tmp_path / "ck")
+    SS.start_scoring(spark, table, SF.FEATURE_TABLE_SCHEMA, models, cols, out,
+                     ckpt).awaitTermination()
+    features.where("ts >= '2024-06-01'").write.parquet(f"{table}/batch-000000002")
+    SS.start_scoring(spark, table, SF.FEATURE_TABLE_SCHEMA, models, cols, out,
+                     ckpt).awaitTermination()
+    first = sorted((r.symbol, r.model, str(r.week), r.prediction)
+                   for r in spark.read.parquet(out).collect())
+    SS.start_scoring(spark, table, SF.FEATURE_TABLE_SCHEMA, models, cols, out,
+                     ckpt).awaitTermination()
+    again = sorted((r.symbol, r.model, str(r.week), r.prediction)
+                   for r in spark.read.parquet(out).collect())
+    assert first == again and len(first) == 2 * 39
+    weeks = {w for _s, _m, w, _p in first}
+    assert str((rows[-1][1] + dt.timedelta(weeks=1)).date()) not in weeks
