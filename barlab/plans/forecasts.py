@@ -75,10 +75,12 @@ def forecast_accuracy_by_symbol(ledger: DataFrame) -> DataFrame:
 
 
 def run_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: rows, MSE, RMSE and MAE of the logged forecasts against the closes."""
     return forecast_accuracy(load_ledger(spark, data_dir))
 
 
 def run_forecast_accuracy_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and model: rows and RMSE of the logged forecasts, and the best model."""
     return forecast_accuracy_by_symbol(load_ledger(spark, data_dir))
 
 
