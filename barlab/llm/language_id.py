@@ -135,7 +135,8 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
         value = np.maximum(value, -penalty) + scores[at]
         top[at] = value.argmax(axis=1)
         value -= value.max(axis=1, keepdims=True)
-    label[begins + lengths - 1] = np.where(lengths > 0, top[begins + lengths - 1], label[begins + lengths - 1])
+    last = (begins + lengths - 1)[: active[0]]
+    label[last] = top[last]
     for i in range(len(active) - 2, -1, -1):
         at = begins[: active[i + 1]] + i
         after = label[at + 1]
