@@ -110,28 +110,28 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def _sum_over(texts: DataFrame, shape: tuple[int, ...], count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum of what ``count`` makes of the tokens of every few texts."""
+def _sum_over(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """``summed`` for an ``add`` that takes the tokens of a few texts at a time."""
 
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(count(_joined(batch.column(0)[at : at + 512])[0]) for at in range(0, len(batch), 512)) + np.zeros(1, np.int64)
+    def add_batch(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        for at in range(0, len(batch), 512):
+            add(_joined(batch.column(0)[at : at + 512])[0], counts)
 
-    return summed(texts.select("numbers"), shape, of_batch)
+    return summed(texts.select("numbers"), shape, add_batch)
 
 
 def _neighbours(texts: DataFrame, classes: np.ndarray, words: int) -> np.ndarray:
     """How often each of the first ``words`` words follows (0) and precedes (1) each class."""
     n = CLASSES + 2
 
-    def count(tokens: np.ndarray) -> np.ndarray:
+    def add(tokens: np.ndarray, counts: np.ndarray) -> None:
         of = classes[tokens]
-        total = np.zeros((2, words * n), dtype=np.int64)
-        for k, (word, beside) in enumerate(((tokens[1:], of[:-1]), (tokens[:-1], of[1:]))):
+        for side, word, beside in ((counts[0], tokens[1:], of[:-1]), (counts[1], tokens[:-1], of[1:])):
             use = (word >= 0) & (word < words)
-            total[k] = np.bincount(word[use] * n + beside[use], minlength=words * n)
-        return total.ravel()
+            pairs, times = np.unique(word[use] * n + beside[use], return_counts=True)
+            side.reshape(-1)[pairs] += times
 
-    return _sum_over(texts, (2, words, n), count)
+    return _sum_over(texts, (2, words, n), add)
 
 
 def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -224,7 +224,11 @@ def class_model_scores(documents: DataFrame, held_out: Column, id_column: str =
     classes = cluster_words(learned, words)
 
     n = CLASSES + 2
-    steps = _sum_over(learned, (n, n), lambda t: np.bincount(classes[t[:-1]] * n + classes[t[1:]], minlength=n * n))
+
+    def add_steps(tokens: np.ndarray, counts: np.ndarray) -> None:
+        counts += np.bincount(classes[tokens[:-1]] * n + classes[tokens[1:]], minlength=n * n).reshape(n, n)
+
+    steps = _sum_over(learned, (n, n), add_steps)
     share = (steps.sum(axis=0) + 1) / (steps.sum() + n)
     step = np.log10((steps + PRIOR * share) / (steps.sum(axis=1, keepdims=True) + PRIOR))
     size = np.bincount(classes[:words], weights=vocabulary.counts, minlength=n)

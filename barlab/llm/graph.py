@@ -27,18 +27,19 @@ def small_side(frame: DataFrame, most_rows: int = 200_000) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= most_rows else frame
 
 
-def summed(frame: DataFrame, shape: tuple[int, ...], count: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Sum of the integer arrays of one ``shape`` that ``count`` makes of each batch of ``frame``.
+def summed(frame: DataFrame, shape: tuple[int, ...], add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+    """An array of integers to which ``add`` adds what it counts in each batch of ``frame``.
 
-    The shape bounds what a task keeps and what the driver gets. The array is cut into strips, so
+    Each task has an array of its own, and their sum is returned. The shape bounds what a task keeps and what the driver gets. The array is cut into strips, so
     that partial sums meet in many tasks.
     """
     size, strip = int(np.prod(shape)), 1 << 16
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
+        counts = np.zeros(shape, dtype=np.int64)
         for batch in batches:
-            total += count(batch).ravel()
+            add(batch, counts)
+        total = counts.ravel()
         strips = [total[at : at + strip].tobytes() for at in range(0, size, strip)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(strips)), pa.int32()), pa.array(strips)], names=["strip", "sums"])
 

@@ -95,19 +95,18 @@ def train(documents: DataFrame) -> LanguageModel:
     languages = sorted(r[0] for r in documents.select("lang").distinct().collect())
     width = _GRAMS + len(SCRIPTS)
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(len(languages) * width, dtype=np.int64)
+    def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        total = counts.reshape(-1)
         label = np.searchsorted(languages, np.array(batch.column(1).to_pylist(), dtype=object)) * width
         for block in text_blocks(batch.column(0), _BLOCK):
             spelled = spell(block)
             of_word = label[block.first_row + spelled.words.text_of]
             total += np.bincount(np.repeat(of_word, np.diff(spelled.first)) + spelled.grams, minlength=len(total))
             total += np.bincount(of_word + _GRAMS + spelled.script, minlength=len(total))
-        return total
 
     if not languages:
         return LanguageModel([], np.zeros((0, _GRAMS)), np.zeros((len(SCRIPTS), 0), dtype=bool))
-    counts = summed(documents.select("text", "lang"), (len(languages), width), count)
+    counts = summed(documents.select("text", "lang"), (len(languages), width), add)
     grams, scripts = counts[:, :_GRAMS] + 0.5, counts[:, _GRAMS:]
     share = scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1)
     return LanguageModel(languages, np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32), (share >= LEAST_SHARE).T)
