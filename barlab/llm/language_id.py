@@ -31,7 +31,8 @@ LEAST_SHARE = 0.01
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 _GRAMS = 1 << 16
-_BLOCK = 1 << 22
+#: Texts that go through Viterbi's algorithm together, in bytes.
+_TOGETHER = 1 << 22
 
 _LETTER = np.full(256, 32, dtype=np.uint8)
 _LETTER[97:123] = np.arange(97, 123)
@@ -78,7 +79,7 @@ class LanguageModel:
     def scores(self, spelled: Spelled) -> np.ndarray:
         """Words by languages: log-likelihood, less that of the word's best candidate."""
         score = np.zeros((len(spelled.script), len(self.languages)), dtype=np.float32)
-        if len(score):
+        if score.size:
             for k in range(len(self.languages)):
                 score[:, k] = np.add.reduceat(self.grams[k][spelled.grams], spelled.first[:-1])
             candidates = self.scripts[spelled.script]
@@ -98,7 +99,7 @@ def train(documents: DataFrame) -> LanguageModel:
     def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         total = counts.reshape(-1)
         label = np.searchsorted(languages, np.array(batch.column(1).to_pylist(), dtype=object)) * width
-        for block in text_blocks(batch.column(0), _BLOCK):
+        for block in text_blocks(batch.column(0)):
             spelled = spell(block)
             of_word = label[block.first_row + spelled.words.text_of]
             total += np.bincount(np.repeat(of_word, np.diff(spelled.first)) + spelled.grams, minlength=len(total))
@@ -152,47 +153,61 @@ def _identify(model: LanguageModel):
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(0), _BLOCK):
-                n = block.n_texts
-                part = batch.slice(block.first_row, n)
-                spelled = spell(block)
-                words = spelled.words
-                text_of = words.text_of
-                labels = best_path(model.scores(spelled), words.first) if unknown else np.zeros(len(text_of), dtype=np.int64)
-                size = words.ends - words.starts
-                held = np.bincount(text_of * (unknown + 1) + labels, weights=size, minlength=n * (unknown + 1)).reshape(n, -1)
-                best = held.argmax(axis=1)
-                score = held.max(axis=1) / np.maximum(held.sum(axis=1), 1)
-                ascii_letter = np.bincount(text_of, weights=block.data[words.starts] < 128, minlength=n) > 0
-                for k in np.flatnonzero(~ascii_letter):
-                    if not _ANY_LETTER.search(part.column(0)[int(k)].as_py() or ""):
-                        best[k], score[k] = unknown, 0
-                score[best == unknown] = 0
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[1:], pa.array(names[best], pa.string()), pa.array(score), _spans(block, words, text_of, labels, names, best)],
-                    names=[*part.schema.names[1:], "lang_pred", "score", "spans"],
-                )
-
-    def _spans(block, words, text_of, labels, names, best) -> pa.Array:
-        keep = best[text_of] != unknown
-        text_of, labels, starts, ends = text_of[keep], labels[keep], words.starts[keep], words.ends[keep]
+            text, carried = batch.column(0), batch.columns[1:]
+            kept = batch.schema.names[1:]
+            if pa.types.is_struct(text.type):
+                text, carried, kept = text.field("text"), batch.columns, batch.schema.names
+            for together in text_blocks(text, _TOGETHER):
+                at, n = together.first_row, together.n_texts
+                result = label(text.slice(at, n))
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, n) for c in carried), *result], names=[*kept, "lang_pred", "score", "spans"])
+
+    def label(texts: pa.Array) -> list[pa.Array]:
+        """Language, score and spans of each text."""
+        parts = []
+        for block in text_blocks(texts):
+            spelled = spell(block)
+            words = spelled.words
+            chars = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
+            begin, size = chars[words.starts], words.ends - words.starts
+            begin_in_text = begin - chars[block.bounds[words.text_of]]
+            ascii_letters = block.data[words.starts] < 128
+            parts.append((np.diff(words.first), model.scores(spelled), size, begin_in_text, chars[words.ends] - begin, ascii_letters))
+        counts, scores, size, begin, length, ascii_letters = map(np.concatenate, zip(*parts, strict=True))
+        first = np.concatenate(([0], np.cumsum(counts)))
+        text_of = np.repeat(np.arange(len(texts)), counts)
+        labels = best_path(scores, first) if unknown else np.zeros(len(text_of), dtype=np.int64)
+
+        held = np.bincount(text_of * (unknown + 1) + labels, weights=size, minlength=len(texts) * (unknown + 1)).reshape(len(texts), -1)
+        best = held.argmax(axis=1)
+        score = held.max(axis=1) / np.maximum(held.sum(axis=1), 1)
+        for k in np.flatnonzero(np.bincount(text_of, weights=ascii_letters, minlength=len(texts)) == 0):
+            if not _ANY_LETTER.search(texts[int(k)].as_py() or ""):
+                best[k] = unknown
+        score[best == unknown] = 0
+
         new = np.ones(len(labels), dtype=bool)
         new[1:] = (labels[1:] != labels[:-1]) | (text_of[1:] != text_of[:-1])
-        opens = np.flatnonzero(new)
-        closes = np.append(opens[1:], len(labels)) - 1 if len(opens) else opens
-        chars = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
-        begin, end = chars[starts[opens]], chars[ends[closes]]
-        fields = [pa.array(names[labels[opens]], pa.string()), pa.array(begin - chars[block.bounds[text_of[opens]]]), pa.array(end - begin)]
-        first = np.searchsorted(text_of[opens], np.arange(block.n_texts + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(first, pa.StructArray.from_arrays(fields, fields=list(_SPAN)))
+        opens = np.flatnonzero(new & (best[text_of] != unknown))
+        closes = np.append(np.flatnonzero(new)[1:], len(labels))[np.cumsum(new)[opens] - 1] - 1
+        end = begin[closes] + length[closes]
+        fields = [pa.array(names[labels[opens]], pa.string()), pa.array(begin[opens]), pa.array(end - begin[opens])]
+        of_text = np.searchsorted(text_of[opens], np.arange(len(texts) + 1)).astype(np.int32)
+        spans = pa.ListArray.from_arrays(of_text, pa.StructArray.from_arrays(fields, fields=list(_SPAN)))
+        return [pa.array(names[best], pa.string()), pa.array(score), spans]
 
     return identify
 
 
 def label_languages(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``spans`` to ``rows``, whose first column, the text, is left out."""
+    """Add ``lang_pred``, ``score`` and ``spans`` to ``rows``.
+
+    The first column is the text, which is left out of the result, or a struct with a field ``text``,
+    which stays.
+    """
     ship_package(rows.sparkSession)
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
+    is_text = rows.schema[0].dataType.typeName() == "string"
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[is_text:])
     spans = "array<struct<lang:string,first_char:bigint,n_chars:bigint>>"
     return rows.mapInArrow(_identify(model), f"{kept}, lang_pred string, score double, spans {spans}")
 

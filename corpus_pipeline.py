@@ -28,7 +28,7 @@ def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str
     model = train(docs.select("text", F.col("lang").cast("string").alias("lang")))
     if not model.languages:
         return docs
-    labelled = label_languages(docs.select("text", F.struct("*").alias("doc")), model)
+    labelled = label_languages(docs.select(F.struct("*").alias("doc")), model)
     return labelled.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 
