@@ -32,6 +32,8 @@ class ForestSettings:
     depth: int = 10
     bins: int = 32
     seed: int = SEED
+    # Parts of the training rows; another number is another sample. Raise it with the data.
+    partitions: int = 32
 
 
 @dataclass(frozen=True)
@@ -96,9 +98,19 @@ def with_validation_flag(dataset: DataFrame) -> DataFrame:
     return dataset.withColumn("is_valid", F.col("split") == "test")
 
 
+def in_fixed_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """The same rows in the same partitions and order, whatever the session's settings.
+
+    Tree training samples rows by partition and position, so only then does a seed repeat
+    its result.
+    """
+    return rows.repartition(partitions, "symbol").sortWithinPartitions("symbol", "ts")
+
+
 def fit_random_forest(dataset: DataFrame, cols: Sequence[str],
                       s: ForestSettings = ForestSettings()) -> PipelineModel:
-    return forest_pipeline(cols, s).fit(dataset.where(F.col("split") == "train"))
+    train = in_fixed_order(dataset.where(F.col("split") == "train"), s.partitions)
+    return forest_pipeline(cols, s).fit(train)
 
 
 def fit_boosted_trees(dataset: DataFrame, cols: Sequence[str],

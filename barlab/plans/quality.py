@@ -62,27 +62,32 @@ def run_trade_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_coverage(listings: DataFrame, weekly: DataFrame) -> DataFrame:
     """Per listed symbol: its first and last weekly bar, the weeks with a bar, the weeks it
     was listed within the feed's span (Monday weeks from listing to delisting, clipped to
-    the first and last week of any bar), and the listed weeks without a bar.
+    the first and last week of any bar), and the listed weeks without a bar. Bars from
+    outside the listing make up for no missing week.
 
     The span is one aggregate (two dates) taken first; the listing master joins the
     per-symbol summary on symbol.
     """
     span = weekly.agg(F.min("ts").cast("date"), F.max("ts").cast("date")).first()
     span_start, span_end = F.lit(span[0]), F.lit(span[1])
-    per_symbol = weekly.groupBy("symbol").agg(
-        F.min("ts").alias("first_bar"), F.max("ts").alias("last_bar"),
-        F.count(F.lit(1)).alias("weeks_with_bars"))
     start = F.greatest(week_start_date("listed_on"), span_start)
     end = F.least(F.coalesce(week_start_date("delisted_on"), span_end), span_end)
+    week = F.col("ts").cast("date")
+    per_symbol = (
+        weekly.join(listings.select("symbol", start.alias("start"), end.alias("end")), "symbol")
+        .groupBy("symbol").agg(
+            F.min("ts").alias("first_bar"), F.max("ts").alias("last_bar"),
+            F.count(F.lit(1)).alias("weeks_with_bars"),
+            F.count_if(week.between(F.col("start"), F.col("end"))).alias("weeks_covered")))
     listed_weeks = F.greatest(F.floor(F.datediff(end, start) / 7) + 1, F.lit(0))
     return (
         listings.select("symbol", "listed_on", "delisted_on")
         .join(per_symbol, "symbol", "left")
         .select("symbol", "listed_on", "delisted_on", "first_bar", "last_bar",
                 F.coalesce("weeks_with_bars", F.lit(0)).alias("weeks_with_bars"),
-                listed_weeks.cast("bigint").alias("listed_weeks"))
-        .withColumn("missing_weeks",
-                    F.greatest(F.col("listed_weeks") - F.col("weeks_with_bars"), F.lit(0)))
+                listed_weeks.cast("bigint").alias("listed_weeks"),
+                (listed_weeks.cast("bigint") - F.coalesce("weeks_covered", F.lit(0)))
+                .alias("missing_weeks"))
     )
 
 
@@ -125,6 +130,10 @@ span AS (SELECT CAST(min(ts) AS DATE) AS span_start, CAST(max(ts) AS DATE) AS sp
          FROM weekly),
 per_symbol AS (SELECT symbol, min(ts) AS first_bar, max(ts) AS last_bar,
                       count(*) AS weeks_with_bars FROM weekly GROUP BY symbol),
+inside AS (SELECT l.symbol, count(*) AS weeks_covered FROM listings l JOIN weekly w USING (symbol)
+           WHERE w.ts >= date_trunc('week', l.listed_on)
+             AND (l.delisted_on IS NULL OR w.ts <= date_trunc('week', l.delisted_on))
+           GROUP BY l.symbol),
 covered AS (
     SELECT l.symbol, l.listed_on, l.delisted_on, p.first_bar, p.last_bar,
            coalesce(p.weeks_with_bars, 0) AS weeks_with_bars,
@@ -134,4 +143,5 @@ covered AS (
                      s.span_end)) / 7) + 1, 0) AS BIGINT) AS listed_weeks
     FROM listings l CROSS JOIN span s LEFT JOIN per_symbol p ON p.symbol = l.symbol
 )
-SELECT *, greatest(listed_weeks - weeks_with_bars, 0) AS missing_weeks FROM covered"""
+SELECT c.*, listed_weeks - coalesce(weeks_covered, 0) AS missing_weeks
+FROM covered c LEFT JOIN inside USING (symbol)"""

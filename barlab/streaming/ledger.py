@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlab.functions import normalize_symbol
+from barlab.operators.merge import table_exists
 from barlab.plans.forecasts import LEDGER_COLUMNS, error_ledger
 from barlab.schemas import FORECASTS
 from barlab.sources.publish import merge_publish
@@ -14,20 +15,27 @@ from barlab.sources.publish import merge_publish
 
 def start_error_ledger(spark: SparkSession, landing: str, bars_table: str, valid_path: str,
                        ledger_path: str, checkpoint: str) -> StreamingQuery:
-    """Per micro-batch of logged forecasts: upsert the valid forecast per (symbol, model,
-    week), then recompute the ledger of the symbols touched and replace their partitions.
+    """Per micro-batch of logged forecasts and newly closed bars: upsert the valid forecast per
+    (symbol, model, week), then recompute the ledger of the symbols touched and replace their
+    partitions. A forecast that came before its week closed enters with the bar.
 
     Running RMSE depends on every earlier week of a (symbol, model), so a late re-run
     restates the later rows of that pair; only the batch's symbols are recomputed. Closed
     weekly bars come from the bar stream's table. The valid forecast is the latest by
     ``made_at`` whatever the arrival order, so files may arrive in any order.
     """
-    stream = spark.readStream.schema(FORECASTS).parquet(landing)
+    logged = spark.readStream.schema(FORECASTS).parquet(landing).withColumn("logged", F.lit(True))
+    closed = spark.readStream.schema("symbol string").parquet(f"{bars_table}/batch-*")
+    stream = logged.unionByName(closed, allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_publish(batch, valid_path)
+        forecasts = batch.where("logged").drop("logged")
+        if not forecasts.isEmpty():
+            merge_publish(forecasts, valid_path)
+        if not table_exists(spark, valid_path):
+            return
         symbols = batch.select(normalize_symbol("symbol").alias("symbol")).distinct()
         valid = spark.read.parquet(valid_path).join(symbols, "symbol", "left_semi")
         bars = spark.read.parquet(f"{bars_table}/batch-*").join(symbols, "symbol", "left_semi")

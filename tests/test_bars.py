@@ -193,5 +193,5 @@ def test_projection_steps(spark):
                                "adjusted_close double, label double, split string")
     assert P.value_columns(df).columns[0] == "ts"
     assert P.move_label_last(df, "open", "first_open").columns[-1] == "first_open"
-    assert P.select_features(df).columns == ["symbol", "ts", "open", "roc", "adjusted_close"]
+    assert P.select_features(df).columns == ["symbol", "ts", "open", "roc"]
     assert "roc" not in P.drop_weak_features(df).columns

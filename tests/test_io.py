@@ -60,6 +60,24 @@ def test_read_csv_folder_takes_top_level_files_only(spark, tmp_path):
     assert tables["stock"].count() == 2 and len(tables["stock"].columns) == 3
 
 
+def test_files_spark_would_pass_over_are_reported(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x\n1\n")
+    (tmp_path / "_SUCCESS").write_text("")
+    assert set(csv_io.read_csv_folder(spark, str(tmp_path))) == {"a"}
+    (tmp_path / "_b.csv").write_text("x\n1\n")
+    with pytest.raises(ValueError, match="_b.csv"):
+        csv_io.read_csv_folder(spark, str(tmp_path))
+
+
+def test_column_names_with_spaces_reach_the_database(spark):
+    url = "jdbc:derby:memory:spaces;create=true"
+    bars = spark.createDataFrame([("2024-01-05", 1.5, 0.0)],
+                                 "timestamp string, `adjusted close` double, `dividend amount` double")
+    jdbc.write_jdbc(bars, url, "bars")
+    row = spark.read.format("jdbc").options(url=url, dbtable="bars", driver=jdbc.DERBY_DRIVER).load().first()
+    assert [str(row[0]), float(row[1]), float(row[2])] == ["2024-01-05", 1.5, 0.0]
+
+
 def test_jdbc_load_list_read_and_export(spark, tmp_path):
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
     loaded = {r.table: r.rows for r in

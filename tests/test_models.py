@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlab.models import network, scaling
 from barlab.models import training as TR
 from barlab.operators.metrics import regression_error
+from barlab.plans import models as M
 
 COLS = ["a", "b", "c"]
 
@@ -112,6 +113,20 @@ def test_models_beat_the_mean_and_survive_save_and_load(spark, tmp_path):
         assert isinstance(loaded[name], PipelineModel)
 
 
+def test_forest_repeats_whatever_the_shuffle_partitions(spark, small_dir):
+    dataset = M.load_trend_dataset(spark, small_dir)
+    settings, found = TR.ForestSettings(trees=3, depth=4), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            model = TR.fit_random_forest(dataset, M.FEATURES, settings)
+            found.append(sorted(map(tuple, TR.test_predictions(model, dataset).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def test_network_is_repeatable_and_reports_history(spark):
     ds = TR.persisted(_learnable(spark, n=200, seed=9))
     settings = TR.NetworkSettings(hidden=(8,), epochs=6, epochs_per_round=3, partitions=2)

@@ -101,6 +101,21 @@ def test_closed_bars_equal_batch_bars_across_a_restart(spark, tmp_path):
     assert aaa.prediction == 52.0 and aaa.model == "random_forest"
 
 
+def test_ledger_takes_a_forecast_when_its_week_closes_later(spark, tmp_path):
+    bars = "symbol string, ts timestamp_ntz, close double"
+    table, flanding = str(tmp_path / "bars"), str(tmp_path / "fin")
+    weeks = [dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 15)]
+    made = dt.datetime(2024, 1, 6)
+    spark.createDataFrame(
+        [(k, "AAA", "random_forest", made, w.date(), 50.0) for k, w in enumerate(weeks)],
+        FORECASTS).write.parquet(f"{flanding}/a")
+    for n, week in enumerate(weeks, 1):
+        spark.createDataFrame([("AAA", week, 51.0)], bars).write.parquet(f"{table}/batch-{n}")
+        SL.start_error_ledger(spark, f"{flanding}/*", table, str(tmp_path / "valid"),
+                              str(tmp_path / "ledger"), str(tmp_path / "ck")).awaitTermination()
+        assert SL.read_ledger(spark, str(tmp_path / "ledger")).count() == n
+
+
 def test_rerun_on_the_same_checkpoint_changes_nothing(spark, tmp_path):
     trades = _trades(spark, weeks=6, seed=8)
     actions = spark.createDataFrame([], ACTIONS)
