@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +32,8 @@ class ForestSettings:
     depth: int = 10
     bins: int = 32
     seed: int = SEED
-    # Parts of the training rows; another number is another sample. Raise it with the data.
-    partitions: int = 32
+    rows_per_task: int = 4096  # another number is another sample
+    scaled: bool = False  # train on features scaled to [0, 1] by the training rows' range
 
 
 @dataclass(frozen=True)
@@ -43,21 +43,26 @@ class BoostSettings:
     depth: int = 10
     bins: int = 32
     seed: int = SEED
+    rows_per_task: int = 4096
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     hidden: tuple[int, ...] = (64, 32, 16, 8)
     epochs: int = 164
-    epochs_per_round: int = 4
     batch: int = 8
     learning_rate: float = 0.001
-    partitions: int = 0  # 0: the cluster's default parallelism
+    rows_per_task: int = 4096
     seed: int = SEED
 
 
-def assembler(cols: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="error")
+def assembler(cols: Sequence[str], output: str = "features") -> VectorAssembler:
+    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="error")
+
+
+def range_scaler() -> MinMaxScaler:
+    """Scales each feature to [0, 1]; a constant feature becomes 0.5."""
+    return MinMaxScaler(inputCol="unscaled", outputCol="features")
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -72,6 +77,8 @@ def forest_pipeline(cols: Sequence[str], s: ForestSettings = ForestSettings()) -
         featuresCol="features", labelCol="label", numTrees=s.trees, maxDepth=s.depth,
         maxBins=s.bins, impurity="variance", featureSubsetStrategy="onethird",
         bootstrap=True, subsamplingRate=1.0, seed=s.seed)
+    if s.scaled:
+        return Pipeline(stages=[assembler(cols, "unscaled"), range_scaler(), rf])
     return Pipeline(stages=[assembler(cols), rf])
 
 
@@ -89,8 +96,8 @@ def network_estimator(s: NetworkSettings = NetworkSettings(),
     """The SELU network on an assembled ``features`` column."""
     extra = {"validationIndicatorCol": validation_col} if validation_col else {}
     return MLPRegressor(featuresCol="features", labelCol="label", hiddenLayers=list(s.hidden),
-                        epochs=s.epochs, epochsPerRound=s.epochs_per_round, batchSize=s.batch,
-                        learningRate=s.learning_rate, numPartitions=s.partitions, seed=s.seed,
+                        epochs=s.epochs, batchSize=s.batch, learningRate=s.learning_rate,
+                        rowsPerTask=s.rows_per_task, seed=s.seed,
                         **extra)
 
 
@@ -98,24 +105,26 @@ def with_validation_flag(dataset: DataFrame) -> DataFrame:
     return dataset.withColumn("is_valid", F.col("split") == "test")
 
 
-def in_fixed_order(rows: DataFrame, partitions: int) -> DataFrame:
+def in_fixed_order(rows: DataFrame, rows_per_task: int) -> DataFrame:
     """The same rows in the same partitions and order, whatever the session's settings.
 
     Tree training samples rows by partition and position, so only then does a seed repeat
-    its result.
+    its result. The number of partitions follows from the number of rows.
     """
-    return rows.repartition(partitions, "symbol").sortWithinPartitions("symbol", "ts")
+    partitions = max(1, -(-rows.count() // rows_per_task))
+    return rows.repartition(partitions, "symbol", "ts").sortWithinPartitions("symbol", "ts")
 
 
 def fit_random_forest(dataset: DataFrame, cols: Sequence[str],
                       s: ForestSettings = ForestSettings()) -> PipelineModel:
-    train = in_fixed_order(dataset.where(F.col("split") == "train"), s.partitions)
+    train = in_fixed_order(dataset.where(F.col("split") == "train"), s.rows_per_task)
     return forest_pipeline(cols, s).fit(train)
 
 
 def fit_boosted_trees(dataset: DataFrame, cols: Sequence[str],
                       s: BoostSettings = BoostSettings()) -> PipelineModel:
-    return boost_pipeline(cols, s).fit(dataset.where(F.col("split") == "train"))
+    train = in_fixed_order(dataset.where(F.col("split") == "train"), s.rows_per_task)
+    return boost_pipeline(cols, s).fit(train)
 
 
 def fit_network(dataset: DataFrame, cols: Sequence[str],

@@ -82,18 +82,55 @@ def weekly_bars(clean: DataFrame, actions: DataFrame) -> DataFrame:
     is left to adaptive execution, which broadcasts it only when its measured size is below
     the broadcast threshold.
     """
-    bars = _ohlcv(week_start("ts"), clean).drop("trades")
-    acts = weekly_actions(actions)
+    return with_actions(_ohlcv(week_start("ts"), clean).drop("trades"), actions)
+
+
+def with_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Weekly bars with the week's dividend sum (0 if none) and split ratio (1 if none)."""
     return (
-        bars.join(acts, ["symbol", "ts"], "left")
+        bars.join(weekly_actions(actions), ["symbol", "ts"], "left")
         .select(
-            "symbol", "ts", "open", "high", "low", "close", "volume",
+            *bars.columns,
             F.coalesce("dividend", F.lit(0.0)).alias("dividend"),
             F.coalesce("split_ratio", F.lit(1.0)).alias("split_ratio"),
         )
     )
 
 
+def weekly_bars_with_vwap(clean: DataFrame, actions: DataFrame) -> DataFrame:
+    """``weekly_bars`` and, in ``vwap``, the daily VWAP at the week's last 15-minute bar.
+
+    Trades are read once: 15-minute bars are summed up into days and days into weeks, each a
+    partial aggregate over what the step before left. Weeks and days start on a quarter hour,
+    so the weekly prices and volumes are those of the trades themselves.
+    """
+    tp = (F.col("high") + F.col("low") + F.col("close")) / 3.0
+    daily = (
+        intraday_bars(clean)
+        .groupBy("symbol", F.to_date("ts").alias("day"))
+        .agg(
+            F.min_by("open", "ts").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "ts").alias("close"),
+            F.sum(tp * F.col("volume")).alias("traded"),
+            F.sum("volume").alias("volume"),
+        )
+    )
+    weekly = (
+        daily.groupBy("symbol", week_start("day").alias("ts"))
+        .agg(
+            F.min_by("open", "day").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "day").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.max_by(safe_div(F.col("traded"), F.col("volume")), F.col("day")).alias("vwap"),
+        )
+    )
+    return with_actions(weekly, actions)
+
+
 def intraday_bars(clean: DataFrame) -> DataFrame:
     """OHLCV and trade count per symbol and 15-minute clock interval [start, start + 15 min)."""
     return _ohlcv(quarter_hour_start("ts"), clean)

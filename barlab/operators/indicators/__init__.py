@@ -11,12 +11,14 @@ request parameters of the vendor whose landed series they line up with.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from inspect import signature
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from barlab.operators.indicators import window as wi
-from barlab.operators.indicators.scan import KERNELS, scan
+from barlab.operators.indicators.scan import KERNELS, OUTPUT_TO_KERNEL, scan
 
 # Indicator names in the column order of the full feature table, with their columns.
 INDICATOR_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -73,9 +75,6 @@ ALL_INDICATORS = tuple(INDICATOR_COLUMNS)
 # The trend-following subset, which has a feature table of its own.
 TREND_INDICATORS = ("SMA", "EMA", "VWAP", "MACD", "AROON", "BBANDS", "AD", "OBV")
 
-# Indicators left out of the tree models as weak (by feature importance).
-WEAK_FOR_TREES = ("HT_DCPHASE", "HT_TRENDLINE", "AROONOSC", "ROC", "PPO", "MACD_Signal", "T3")
-
 WINDOW_INDICATORS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "SMA": wi.sma,
     "WMA": wi.wma,
@@ -111,23 +110,35 @@ def indicator_columns(names: Iterable[str]) -> list[str]:
     return [c for name in names for c in INDICATOR_COLUMNS[name.upper()]]
 
 
-def add_indicators(bars: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add the columns of every named indicator (except VWAP) to weekly ``bars``."""
-    names = [n.upper() for n in names]
-    unknown = [n for n in names if n not in INDICATOR_COLUMNS]
+def add_indicators(bars: DataFrame, names: Iterable[str], n: int = 10, x: str = "open",
+                   settings: Mapping[str, Mapping[str, Any]] | None = None) -> DataFrame:
+    """Add the columns of every named indicator (except VWAP) to weekly ``bars``.
+
+    ``n`` (rows) and ``x`` (price series) go to every indicator that has them; ``settings``
+    holds further arguments by indicator name, such as ``{"MACD": {"fast": 6, "slow": 13}}``.
+    The Hilbert indicators are computed together, so they share the settings of ``MAMA``.
+    """
+    names = [name.upper() for name in names]
+    settings = {name.upper(): dict(own) for name, own in (settings or {}).items()}
+    unknown = [name for name in [*names, *settings] if name not in INDICATOR_COLUMNS]
     if unknown:
         raise KeyError(f"unknown indicators: {unknown}")
     df = bars
     for name in names:
         if name in WINDOW_INDICATORS:
-            df = WINDOW_INDICATORS[name](df)
+            indicator = WINDOW_INDICATORS[name]
+            shared = {k: v for k, v in (("n", n), ("x", x)) if k in signature(indicator).parameters}
+            df = indicator(df, **(shared | settings.get(name, {})))
     recursive_outputs = [
         c for name in names
         if name not in WINDOW_INDICATORS and name not in EXTERNAL_INDICATORS
         for c in INDICATOR_COLUMNS[name]
     ]
     if recursive_outputs:
-        df = scan(df, recursive_outputs)
+        own = {OUTPUT_TO_KERNEL[INDICATOR_COLUMNS[name][0]]: kwargs
+               for name, kwargs in settings.items()
+               if INDICATOR_COLUMNS[name][0] in OUTPUT_TO_KERNEL}
+        df = scan(df, recursive_outputs, n, x, own)
     return df
 
 
@@ -136,7 +147,6 @@ __all__ = [
     "INDICATOR_COLUMNS",
     "KERNELS",
     "TREND_INDICATORS",
-    "WEAK_FOR_TREES",
     "add_indicators",
     "indicator_columns",
     "scan",

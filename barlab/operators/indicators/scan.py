@@ -12,7 +12,8 @@ the span however many trades a symbol has. This pass is meant for weekly (or coa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -37,16 +38,16 @@ def _k_tema(a, n, x):
     return {"tema": recursive.tema(a[x], n)}
 
 
-def _k_t3(a, n, x):
-    return {"t3": recursive.t3(a[x], n)}
+def _k_t3(a, n, x, **own):
+    return {"t3": recursive.t3(a[x], n, **own)}
 
 
-def _k_kama(a, n, x):
-    return {"kama": recursive.kama(a[x], n)}
+def _k_kama(a, n, x, **own):
+    return {"kama": recursive.kama(a[x], n, **own)}
 
 
-def _k_macd(a, n, x):
-    line, sig, hist = recursive.macd(a[x])
+def _k_macd(a, n, x, **own):
+    line, sig, hist = recursive.macd(a[x], **own)
     return {"macd": line, "macd_signal": sig, "macd_hist": hist}
 
 
@@ -90,19 +91,19 @@ def _k_natr(a, n, x):
     return {"natr": recursive.natr(*_hlc(a), n)}
 
 
-def _k_adosc(a, n, x):
-    return {"adosc": recursive.adosc(*_hlc(a), a["volume"])}
+def _k_adosc(a, n, x, **own):
+    return {"adosc": recursive.adosc(*_hlc(a), a["volume"], **own)}
 
 
-def _k_sar(a, n, x):
-    return {"sar": recursive.sar(a["high"], a["low"])}
+def _k_sar(a, n, x, **own):
+    return {"sar": recursive.sar(a["high"], a["low"], **own)}
 
 
-def _k_hilbert(a, n, x):
-    return hilbert.hilbert_core(a[x])
+def _k_hilbert(a, n, x, **own):
+    return hilbert.hilbert_core(a[x], **own)
 
 
-# kernel name -> (output columns, function(arrays, n, x) -> {column: array})
+# kernel name -> (output columns, function(arrays, n, x, **settings) -> {column: array})
 KERNELS: dict[str, tuple[tuple[str, ...], Callable]] = {
     "ema": (("ema",), _k_ema),
     "dema": (("dema",), _k_dema),
@@ -142,14 +143,17 @@ def scan_columns(names: Iterable[str]) -> list[str]:
     return cols
 
 
-def scan(bars: DataFrame, outputs: Iterable[str], n: int = 10, x: str = "open") -> DataFrame:
+def scan(bars: DataFrame, outputs: Iterable[str], n: int = 10, x: str = "open",
+         settings: Mapping[str, Mapping[str, Any]] | None = None) -> DataFrame:
     """Add recursive indicator columns to ``bars`` in one grouped pass per symbol.
 
     ``outputs`` lists output columns (``macd_signal``) or kernel names (``macd``,
-    ``hilbert``). All input columns pass through unchanged.
+    ``hilbert``). ``settings`` holds a kernel's own arguments by its name, ``n`` and ``x``
+    included. All input columns pass through unchanged.
     """
     cols = scan_columns(outputs)
     kernels = list(dict.fromkeys(OUTPUT_TO_KERNEL[c] for c in cols))
+    arguments = {k: {"n": n, "x": x} | dict((settings or {}).get(k, {})) for k in kernels}
     ship_package(bars.sparkSession)
     fields = list(bars.schema.fields) + [
         T.StructField(c, T.IntegerType() if c in INT_OUTPUTS else T.DoubleType()) for c in cols
@@ -162,7 +166,7 @@ def scan(bars: DataFrame, outputs: Iterable[str], n: int = 10, x: str = "open")
         pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
         arrays = {c: pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in numeric}
         for k in kernels:
-            result = KERNELS[k][1](arrays, n, x)
+            result = KERNELS[k][1](arrays, **arguments[k])
             for c in KERNELS[k][0]:
                 if c in cols:
                     values = result[c]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,27 +38,36 @@ TREND_FEATURES = TREND_COLUMNS  # the 19 model inputs of the trend dataset, in o
 
 
 
-def feature_table(weekly: DataFrame, intraday: DataFrame,
-                  names: Sequence[str] = ALL_INDICATORS) -> DataFrame:
+def feature_table(weekly: DataFrame, names: Sequence[str] = ALL_INDICATORS,
+                  intraday: DataFrame | None = None, n: int = 10, x: str = "open",
+                  settings: Mapping[str, Mapping[str, Any]] | None = None) -> DataFrame:
     """Wide weekly table: symbol, ts, six bar fields, the named indicators' columns, and
     ``adjusted_close`` last.
 
-    The VWAP as-of join, back-adjustment and every window indicator share one shuffle by
-    symbol; the recurrence pass reuses that partitioning.
+    VWAP is the ``vwap`` column of ``weekly`` (see ``weekly_bars_with_vwap``), or is found in
+    ``intraday`` bars if these are given. ``n``, ``x`` and ``settings`` are those of
+    ``add_indicators``. Back-adjustment and every window indicator share one shuffle by symbol;
+    the recurrence pass reuses that partitioning.
     """
-    names = [n.upper() for n in names]
+    names = [name.upper() for name in names]
     df = B.adjusted_close(weekly)
-    if "VWAP" in names:
-        df = B.weekly_vwap(intraday, df)
-    df = add_indicators(df, names)
+    if "VWAP" in names and intraday is not None:
+        df = B.weekly_vwap(intraday, df.drop("vwap"))
+    df = add_indicators(df, names, n, x, settings)
     return df.select("symbol", "ts", *BAR_FEATURES, *indicator_columns(names), "adjusted_close")
 
 
+def _weekly(clean: DataFrame, actions: DataFrame, names: Sequence[str]) -> DataFrame:
+    build = B.weekly_bars_with_vwap if "VWAP" in names else B.weekly_bars
+    return build(clean, actions)
+
+
 def load_feature_table(spark: SparkSession, data_dir: str,
-                       names: Sequence[str] = ALL_INDICATORS) -> DataFrame:
+                       names: Sequence[str] = ALL_INDICATORS, n: int = 10,
+                       x: str = "open") -> DataFrame:
     clean = load_clean_trades(spark, data_dir)
-    weekly = B.weekly_bars(clean, read_table(spark, data_dir, "actions"))
-    return feature_table(weekly, B.intraday_bars(clean), names)
+    return feature_table(_weekly(clean, read_table(spark, data_dir, "actions"), names), names,
+                         n=n, x=x)
 
 
 def write_feature_table(df: DataFrame, path: str) -> None:
@@ -77,8 +87,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str,
                        f"{out_dir}/quarantine")
     clean = spark.read.parquet(f"{out_dir}/clean_trades").select("symbol", "ts", "seq",
                                                                  "price", "size")
-    weekly = B.weekly_bars(clean, read_table(spark, data_dir, "actions"))
-    table = feature_table(weekly, B.intraday_bars(clean), names)
+    table = feature_table(_weekly(clean, read_table(spark, data_dir, "actions"), names), names)
     write_feature_table(table, f"{out_dir}/features")
     columns = table.columns
     return spark.read.parquet(f"{out_dir}/features").select(*columns)

@@ -27,12 +27,9 @@ from barlab.sources.publish import publish_predictions
 
 FEATURES = list(TREND_FEATURES)
 
-# Settings of the registered jobs. The network trains the full 164 epochs, averaging weights
-# every 41 epochs across 4 partitions. The boosted trees run 20 rounds instead of the default
-# 100 to keep each job to about a minute on one machine; ``TR.BoostSettings()`` has 100.
 FOREST = TR.ForestSettings()
-BOOST = TR.BoostSettings(rounds=20)
-NETWORK = TR.NetworkSettings(epochs=164, epochs_per_round=41, partitions=4)
+BOOST = TR.BoostSettings()
+NETWORK = TR.NetworkSettings()
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

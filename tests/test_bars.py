@@ -175,6 +175,21 @@ def test_weekly_vwap_equals_the_asof_definition(spark, small_dir):
     assert joined.where(F.col("vwap").isNull() != F.col("expected").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_weeks_summed_up_from_quarter_hours_equal_weeks_of_trades(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    clean = PB.load_clean_trades(spark, data_dir)
+    actions = spark.read.parquet(f"{data_dir}/actions.parquet")
+    columns = ["symbol", "ts", "open", "high", "low", "close", "volume", "dividend", "split_ratio"]
+    summed = B.weekly_bars_with_vwap(clean, actions)
+    weekly = B.weekly_bars(clean, actions)
+    assert summed.select(columns).exceptAll(weekly.select(columns)).count() == 0
+    assert weekly.select(columns).exceptAll(summed.select(columns)).count() == 0
+    expected = B.weekly_vwap(B.intraday_bars(clean), weekly).select("symbol", "ts", F.col("vwap").alias("v"))
+    off = summed.join(expected, ["symbol", "ts"]).where(~F.col("vwap").eqNullSafe(F.col("v")))
+    assert off.where(F.abs(F.col("vwap") - F.col("v")) > 1e-9 * F.col("v")).count() == 0
+
+
 def test_time_split_with_a_cutoff(spark):
     bars = bars_frame(spark, {"S": [{"close": c} for c in (1, 2, 3, 4)],
                               "T": [{"close": c} for c in (5, 6)]})

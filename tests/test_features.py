@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from barlab.operators.indicators import add_indicators
 from barlab.plans import features as PF
 from barlab.plans import models as PM
+from frames import column, series_bars
 
 JOBS = [
     (PF.run_trend_feature_table, PF.TREND_FEATURE_TABLE_SQL),
@@ -27,6 +29,21 @@ def test_feature_jobs_match_equivalent_sql(spark, small_dir, job, sql):
     assert oracle.compare(job(spark, small_dir), small_dir, sql) == []
 
 
+def test_indicators_take_other_settings(spark):
+    bars = series_bars(spark, [1, 2, 4, 8, 16], close=3)
+    out = add_indicators(bars, ["SMA", "MACD", "KAMA", "MOM"], n=2, settings={
+        "macd": {"fast": 1, "slow": 2, "signal": 1}, "MOM": {"x": "close"},
+        "KAMA": {"fast": 1, "slow": 1}})
+    assert column(out, "sma") == [None, 1.5, 3, 6, 12]
+    # fast average: the price; slow average: 1.5, then two thirds of the way to each new price
+    assert column(out, "macd") == [None] + [pytest.approx(v) for v in (
+        0.5, 4 - 19 / 6, 8 - 115 / 18, 16 - 691 / 54)]
+    assert column(out, "mom") == [None, None, 0, 0, 0]
+    assert column(out, "kama") == [None, None, 4, 8, 16]
+    with pytest.raises(KeyError):
+        add_indicators(bars, ["SMA"], settings={"unknown": {}})
+
+
 def test_trend_table_on_odd_rows(spark, odd_dir):
     assert oracle.compare(PF.run_trend_feature_table(spark, odd_dir), odd_dir,
                           PF.TREND_FEATURE_TABLE_SQL) == []

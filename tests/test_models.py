@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -95,7 +97,7 @@ def test_models_beat_the_mean_and_survive_save_and_load(spark, tmp_path):
         "random_forest": TR.fit_random_forest(ds, COLS, TR.ForestSettings(trees=10, depth=5)),
         "boosted_trees": TR.fit_boosted_trees(ds, COLS, TR.BoostSettings(rounds=10, depth=3)),
         "neural_network": TR.fit_network(ds, COLS, TR.NetworkSettings(
-            hidden=(16, 8), epochs=30, epochs_per_round=10, partitions=2)),
+            hidden=(16, 8), epochs=30, rows_per_task=256)),
     }
     for name, model in models.items():
         rmse, base = _rmse_vs_baseline(ds, model)
@@ -129,7 +131,7 @@ def test_forest_repeats_whatever_the_shuffle_partitions(spark, small_dir):
 
 def test_network_is_repeatable_and_reports_history(spark):
     ds = TR.persisted(_learnable(spark, n=200, seed=9))
-    settings = TR.NetworkSettings(hidden=(8,), epochs=6, epochs_per_round=3, partitions=2)
+    settings = TR.NetworkSettings(hidden=(8,), epochs=6, rows_per_task=100)
     m1 = TR.fit_network(ds, COLS, settings)
     m2 = TR.fit_network(ds, COLS, settings)
     p1 = [r.prediction for r in TR.test_predictions(m1, ds).orderBy("ts").collect()]
@@ -138,8 +140,12 @@ def test_network_is_repeatable_and_reports_history(spark):
     history = TR.network_history(m1)
     assert [h[0] for h in history] == list(range(1, 7))
     assert history[-1][1] < history[0][1]
-    test_mse = regression_error(TR.test_predictions(m1, ds)).first().mse
-    assert history[-1][2] == pytest.approx(test_mse, rel=1e-9)
+    for epochs in (3, 6):
+        model = TR.fit_network(ds, COLS, replace(settings, epochs=epochs))
+        test_mse = regression_error(TR.test_predictions(model, ds)).first().mse
+        train_mse = regression_error(
+            TR.predict(model, ds.where("split = 'train'"), ["label"])).first().mse
+        assert history[epochs - 1][1:] == pytest.approx((train_mse, test_mse), rel=1e-9)
 
 
 def test_feature_importance_shares_sum_to_one(spark):

@@ -71,6 +71,13 @@ def test_bar_jobs_prune_the_trade_scan(spark, small_dir):
     assert trade_scans and all("venue" not in s and "cond" not in s for s in trade_scans)
 
 
+def test_feature_tables_read_and_deduplicate_trades_once(spark, small_dir):
+    plan = _plan(PF.load_feature_table(spark, small_dir, PF.TREND_INDICATORS))
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    assert len([s for s in scans if "seq" in s]) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*seq#", plan)) == 1
+
+
 def test_recurrence_pass_reuses_the_window_shuffle(spark, small_dir):
     plan = _plan(PF.load_feature_table(spark, small_dir, ["SMA", "MACD"]))
     lines = plan.splitlines()
