@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlab.operators.metrics import regression_error
-from barlab.plans.bars import WEEKLY_BARS_CTE, load_weekly_bars
+from barlab.plans.bars import (
+    ADJUSTED_BARS_CTE,
+    WEEKLY_BARS_CTE,
+    load_adjusted_bars,
+    load_weekly_bars,
+)
 from barlab.session import new_run_dir
 from barlab.sources.publish import PREDICTION_COLUMNS, publish_predictions, valid_forecasts
 from barlab.sources.tables import read_table
@@ -84,6 +89,42 @@ def run_forecast_accuracy_by_symbol(spark: SparkSession, data_dir: str) -> DataF
     return forecast_accuracy_by_symbol(load_ledger(spark, data_dir))
 
 
+def trade_on_forecasts(forecasts: DataFrame, adjusted_bars: DataFrame) -> DataFrame:
+    """Return of holding a stock only in weeks forecast to rise, and of holding it throughout.
+
+    Of a week's forecasts, the latest made before the week began counts. The stock is held if it
+    is above the previous close, restated for a split in the week; without a prediction it isn't.
+    Weeks without a bar, or without a positive adjusted close before, are left out. No costs.
+    """
+    early = forecasts.where(F.col("made_at") < F.col("week").cast("timestamp_ntz"))
+    in_order = Window.partitionBy("symbol").orderBy("ts")
+    weeks = adjusted_bars.select(
+        "symbol", F.col("ts").cast("date").alias("week"), "adjusted_close", "split_ratio",
+        F.lag("close").over(in_order).alias("close_before"),
+        F.lag("adjusted_close").over(in_order).alias("adjusted_before"),
+    ).where(F.col("adjusted_before") > 0)
+    held = F.coalesce(F.col("prediction") > F.col("close_before") / F.col("split_ratio"), F.lit(False))
+    growth = F.col("adjusted_close") / F.col("adjusted_before")
+    return (
+        valid_forecasts(early).join(weeks, ["symbol", "week"])
+        .withColumn("held", held).withColumn("growth", growth)
+        .groupBy("symbol", "model")
+        .agg(
+            F.count(F.lit(1)).alias("weeks"),
+            F.count_if("held").alias("weeks_held"),
+            (F.coalesce(F.product(F.when(F.col("held"), F.col("growth"))), F.lit(1.0)) - 1.0)
+            .alias("strategy_return"),
+            (F.product("growth") - 1.0).alias("hold_return"),
+        )
+    )
+
+
+def run_trade_on_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trading on the logged forecasts would have paid, per symbol and model."""
+    return trade_on_forecasts(read_table(spark, data_dir, "forecasts"),
+                              load_adjusted_bars(spark, data_dir))
+
+
 # Equivalent SQL (DuckDB) of the jobs above, over tables registered under their own names.
 
 VALID_FORECASTS_CTE = """
@@ -127,3 +168,26 @@ per AS (
 SELECT symbol, model, n, rmse,
        row_number() OVER (PARTITION BY symbol ORDER BY rmse, model) = 1 AS best
 FROM per"""
+
+TRADE_ON_FORECASTS_SQL = "WITH" + ADJUSTED_BARS_CTE + """,
+early AS (
+    SELECT upper(trim(symbol)) AS symbol, lower(trim(model)) AS model, week, prediction,
+           row_number() OVER (PARTITION BY upper(trim(symbol)), lower(trim(model)), week
+                              ORDER BY made_at DESC, forecast_id DESC) AS rn
+    FROM forecasts WHERE made_at < CAST(week AS TIMESTAMP)
+),
+weeks AS (
+    SELECT symbol, CAST(ts AS DATE) AS week, split_ratio, adjusted_close,
+           lag(close) OVER w AS close_before, lag(adjusted_close) OVER w AS adjusted_before
+    FROM adjusted WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+traded AS (
+    SELECT e.symbol, e.model, w.adjusted_close / w.adjusted_before AS growth,
+           coalesce(e.prediction > w.close_before / w.split_ratio, false) AS held
+    FROM early e JOIN weeks w USING (symbol, week)
+    WHERE e.rn = 1 AND w.adjusted_before > 0
+)
+SELECT symbol, model, count(*) AS weeks, count(*) FILTER (held) AS weeks_held,
+       coalesce(product(growth) FILTER (held), 1) - 1 AS strategy_return,
+       product(growth) - 1 AS hold_return
+FROM traded GROUP BY symbol, model"""

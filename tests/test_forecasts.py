@@ -16,6 +16,7 @@ JOBS = [
     (PF.run_error_ledger, PF.ERROR_LEDGER_SQL),
     (PF.run_forecast_accuracy, PF.FORECAST_ACCURACY_SQL),
     (PF.run_forecast_accuracy_by_symbol, PF.FORECAST_ACCURACY_BY_SYMBOL_SQL),
+    (PF.run_trade_on_forecasts, PF.TRADE_ON_FORECASTS_SQL),
 ]
 
 
