@@ -26,18 +26,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def upsert_table(spark: SparkSession, path: str, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert ``new`` into the Parquet table at ``path`` in place and return the table.
-
-    The merged rows are checkpointed to the session's checkpoint folder before the table is
-    overwritten, so the write never reads the files it replaces and a lost executor
-    recomputes from the checkpoint. Repeating the merge with the same rows leaves the
-    table unchanged.
+def upsert_table(spark: SparkSession, path: str, new: DataFrame, keys: Sequence[str],
+                 partition_by: str) -> DataFrame:
+    """Upsert ``new`` into the Parquet table at ``path`` and return the table.
+
+    The table is partitioned by ``partition_by``, a column that follows from the keys (the year
+    of a key's time, say), and only partitions with new rows are read and replaced. Spark writes
+    them beside the table and moves them in once all are complete, so a job that fails while it
+    writes leaves the table as it was. The merged rows are checkpointed first: the write never reads the files
+    it replaces. Repeating the merge with the same rows leaves the table unchanged.
     """
     work_root(spark)
+    merged = new
     if table_exists(spark, path):
-        merged = merge_snapshot(spark.read.parquet(path), new, keys).checkpoint(eager=True)
-    else:
-        merged = new
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        touched = new.select(partition_by).distinct()
+        stored = (spark.read.schema(new.schema).parquet(path).select(*new.columns)
+                  .join(touched, partition_by, "left_semi"))
+        merged = merge_snapshot(stored, new, keys).checkpoint(eager=True)
+    (merged.hint("rebalance", partition_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
+    return spark.read.schema(new.schema).parquet(path).select(*new.columns)

@@ -97,6 +97,7 @@ def run_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
             TR.network_history(TR.fit_network(ds, FEATURES, NETWORK))]
     rows += [("boosted_trees", *h) for h in
              TR.boosted_history(TR.fit_boosted_trees(ds, FEATURES, BOOST), ds)]
+    ds.unpersist()
     return spark.createDataFrame(rows, TR.HISTORY_SCHEMA)
 
 
@@ -105,6 +106,7 @@ def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = _dataset(spark, data_dir)
     models = {"random_forest": TR.fit_random_forest(ds, FEATURES, FOREST),
               "boosted_trees": TR.fit_boosted_trees(ds, FEATURES, BOOST)}
+    ds.unpersist()
     return TR.importance_frame(spark, models, FEATURES)
 
 
@@ -119,7 +121,9 @@ def train_and_compare(spark: SparkSession, data_dir: str, model_dir: str) -> Dat
     TR.save_models(models, model_dir)
     predictions = {name: TR.test_predictions(m, ds) for name, m in models.items()}
     report = TR.compare(predictions, ds)
-    return spark.createDataFrame(report.collect(), report.schema)
+    rows = report.collect()
+    ds.unpersist()
+    return spark.createDataFrame(rows, report.schema)
 
 
 def run_train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +145,9 @@ def train_and_compare_full(spark: SparkSession, data_dir: str, model_dir: str) -
     }
     TR.save_models(models, model_dir)
     report = TR.compare({name: TR.test_predictions(m, ds) for name, m in models.items()}, ds)
-    return spark.createDataFrame(report.collect(), report.schema)
+    rows = report.collect()
+    ds.unpersist()
+    return spark.createDataFrame(rows, report.schema)
 
 
 def run_train_and_compare_full_features(spark: SparkSession, data_dir: str) -> DataFrame:

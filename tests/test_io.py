@@ -107,17 +107,33 @@ def test_jdbc_ranges_read_every_row_once(spark):
         assert got == 0
 
 
-def test_merge_snapshot_upserts_and_is_idempotent(spark, tmp_path):
+def test_merge_snapshot_upserts_or_appends(spark):
     old = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0)], "symbol string, ts int, v double")
     new = spark.createDataFrame([("A", 2, 20.0), ("A", 3, 30.0)], "symbol string, ts int, v double")
     merged = sorted(tuple(r) for r in merge_snapshot(old, new, ["symbol", "ts"]).collect())
     assert merged == [("A", 1, 1.0), ("A", 2, 20.0), ("A", 3, 30.0)]
     assert merge_snapshot(old, new).count() == 4
-    path = str(tmp_path / "table")
-    old.write.parquet(path)
-    first = sorted(tuple(r) for r in upsert_table(spark, path, new, ["symbol", "ts"]).collect())
-    second = sorted(tuple(r) for r in upsert_table(spark, path, new, ["symbol", "ts"]).collect())
-    assert first == second == merged
+
+
+def test_upsert_replaces_only_partitions_with_new_rows(spark, tmp_path):
+    schema = "symbol string, ts int, v double, year int"
+    old = spark.createDataFrame([("A", 1, 1.0, 2023), ("A", 2, 2.0, 2024), ("B", 2, 5.0, 2024)],
+                                schema)
+    new = spark.createDataFrame([("A", 2, 20.0, 2024), ("A", 3, 30.0, 2025)], schema)
+    merged = [("A", 1, 1.0, 2023), ("A", 2, 20.0, 2024), ("A", 3, 30.0, 2025), ("B", 2, 5.0, 2024)]
+    path = tmp_path / "table"
+
+    def upsert(rows):
+        table = upsert_table(spark, str(path), rows, ["symbol", "ts"], "year")
+        return sorted(tuple(r) for r in table.collect())
+
+    assert upsert(old.limit(0)) == []
+    assert upsert(old) == sorted(tuple(r) for r in old.collect())
+    untouched = sorted(f.name for f in (path / "year=2023").iterdir())
+    assert upsert(new) == merged
+    assert upsert(new) == merged
+    assert upsert(new.limit(0)) == merged
+    assert sorted(f.name for f in (path / "year=2023").iterdir()) == untouched
 
 
 @pytest.mark.parametrize("prefixes,expected", [(("PG",), ["sma", "stock"]),
