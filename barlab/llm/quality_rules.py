@@ -2,22 +2,26 @@
 
 Every text is measured (symbols, repeated words and lines, capitals, word length), and some fixed
 limits drop what is broken beyond doubt. For the other rules, labelled documents choose the cutoffs,
-separately in each stratum. A cutoff may be used only if an exact binomial test on the good labelled
-documents shows, with confidence ``CONFIDENCE`` for all tests together, that it rejects less than its
-share of ``FALSE_REJECTIONS`` of the good ones. Within a rule, stricter cutoffs have larger p-values,
-so testing them from lenient to strict needs no correction; across rules and strata the levels are
-divided (Bonferroni). Of the proven cutoffs, the one that separates bad from good best is taken. A
-stratum with too few labels proves nothing and keeps its documents.
+separately in each stratum. Cutoffs may be used only if an exact binomial test on the good labelled
+documents shows, with confidence ``CONFIDENCE`` for all strata together, that all rules at once reject
+less than ``FALSE_REJECTIONS`` of the good ones.
+
+For that, the cutoffs of all rules are put into one order, in which each further cutoff rejects more.
+The order comes from the bad documents and a few good ones that are set aside for it, so the other good
+documents can test it from lenient to strict without correction (fixed-sequence testing); only across
+strata the level is divided (Bonferroni). Of the proven places in the order, the one that separates bad
+from good best is taken. A stratum with too few labels proves nothing and keeps its documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 from pyspark.sql.window import Window
@@ -30,6 +34,8 @@ CONFIDENCE = 0.95
 FALSE_REJECTIONS = 0.05
 #: Among proven cutoffs, what rejecting a share of the good documents costs against the same share of the bad.
 GOOD_WEIGHT = 10
+#: One in so many good documents helps to order the cutoffs, and is left out of the test.
+GUIDES = 10
 WINDOW = 8
 #: Measure of each rule, mostly from 0 to 1, and cutoffs per unit of it.
 RULES = {
@@ -127,29 +133,61 @@ def _p_value(rejected: pd.Series, good: pd.Series, rate: pd.Series) -> pd.Series
     return pd.Series([tail(int(k), int(n), p) for k, n, p in zip(rejected, good, rate, strict=True)])
 
 
-def choose_cutoffs(labelled: DataFrame, false_rejections: float = FALSE_REJECTIONS, confidence: float = CONFIDENCE) -> DataFrame:
-    """``(stratum, rule, cutoff)`` from ``(stratum, good, <a column for each rule>)``; a document at or above the cutoff is rejected."""
-    rules = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.col(r).alias("value")) for r in RULES)))
+def _order_cutoffs(labelled: DataFrame) -> DataFrame:
+    """``(stratum, ladder)``: cutoffs as ``(place, rule, step)``, those first that reject many bad documents for each guide.
+
+    Within a rule, stricter cutoffs come later, so that the documents rejected up to a place only grow.
+    """
+    rules = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.col(r).alias("step")) for r in RULES)))
     counts = (
-        labelled.select("stratum", "good", rules.alias("r"))
-        .groupBy("stratum", "r.rule", F.floor(F.col("r.value") * STEPS).alias("step"))
+        labelled.where("guide or not good")
+        .select("stratum", "good", rules.alias("r"))
+        .groupBy("stratum", "r.rule", "r.step")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
     one = Window.partitionBy("stratum", "rule")
     above = one.orderBy(F.desc("step"))
+    odds = (F.sum("bad").over(above) / F.sum("bad").over(one)) / ((F.sum("good").over(above) + 1) / (F.sum("good").over(one) + 1))
+    ranked = counts.select("stratum", "rule", "step", "bad", odds.alias("odds")).where("bad > 0")
+    ranked = ranked.withColumn("odds", F.max("odds").over(one.orderBy("step")))
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("odds"), "rule", F.desc("step")))
+    return ranked.select("stratum", F.struct(place.alias("place"), "rule", "step").alias("cutoff")).groupBy("stratum").agg(F.collect_list("cutoff").alias("ladder"))
+
+
+def choose_cutoffs(labelled: DataFrame, false_rejections: float = FALSE_REJECTIONS, confidence: float = CONFIDENCE) -> DataFrame:
+    """``(stratum, rule, cutoff)`` from ``(stratum, good, <a column for each rule>)``; a document at or above a cutoff is rejected.
+
+    A stratum that proves nothing has no rows.
+    """
+    guide = F.col("good") & (F.pmod(F.xxhash64(*RULES), F.lit(GUIDES)) == 0)
+    steps = (F.floor(F.col(r) * STEPS).alias(r) for r in RULES)
+    labelled = stored(labelled.select("stratum", "good", guide.alias("guide"), *steps), "labelled")
+    ladders = stored(_order_cutoffs(labelled), "ladders")
+
+    def rejects(cutoff: Column) -> Column:
+        return reduce(lambda other, r: F.when(cutoff["rule"] == r, F.col(r) >= cutoff["step"]).otherwise(other), RULES, F.lit(False))
+
+    place = F.array_min(F.transform(F.filter("ladder", rejects), lambda cutoff: cutoff["place"]))
+    counts = (
+        labelled.where("not guide")
+        .join(small_side(ladders), "stratum")
+        .groupBy("stratum", place.alias("place"))
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    )
+    one = Window.partitionBy("stratum")
     tests = counts.select(
         "stratum",
-        "rule",
-        "step",
-        *(F.sum(c).over(above).alias(c) for c in ("good", "bad")),
+        "place",
+        *(F.sum(c).over(one.orderBy(F.asc_nulls_last("place"))).alias(c) for c in ("good", "bad")),
         *(F.sum(c).over(one).alias(f"all_{c}") for c in ("good", "bad")),
     )
-    level = (1 - confidence) / len(RULES) / max(labelled.select("stratum").distinct().count(), 1)
-    tests = tests.withColumn("p", _p_value(F.col("good"), F.col("all_good"), F.lit(false_rejections / len(RULES))))
+    level = (1 - confidence) / max(labelled.select("stratum").distinct().count(), 1)
+    tests = tests.withColumn("p", _p_value(F.col("good"), F.col("all_good"), F.lit(false_rejections)))
     gain = F.try_divide("bad", "all_bad") - GOOD_WEIGHT * F.try_divide("good", "all_good")
-    proven = tests.where((F.col("p") <= level) & (gain > 0))
-    best = proven.groupBy("stratum", "rule").agg(F.max_by("step", F.struct(gain.alias("gain"), "step")).alias("step"))
-    return best.select("stratum", "rule", (F.col("step") / STEPS).alias("cutoff"))
+    proven = tests.where(F.col("place").isNotNull() & (F.col("p") <= level) & (gain > 0))
+    best = proven.groupBy("stratum").agg(F.max_by("place", F.struct(gain.alias("gain"), -F.col("place"))).alias("best"))
+    chosen = ladders.join(best, "stratum").select("stratum", "best", F.inline("ladder")).where("place <= best")
+    return chosen.groupBy("stratum", "rule").agg((F.min("step") / STEPS).alias("cutoff"))
 
 
 def apply_quality_rules(
@@ -160,8 +198,9 @@ def apply_quality_rules(
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels and ids without a document
     are ignored, and repeated labels count each. Returns one row per document: ``doc_id``, the counts
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``, ``base_failed``,
-    ``kept`` and ``broken_rules`` (names of the learned rules it breaks). A null text counts as empty
-    and fails. Documents without a stratum form one of their own.
+    ``kept`` and ``broken_rules`` (names of the learned rules it breaks, or null if the labels of its
+    stratum prove no cutoff). A null text counts as empty and fails. Documents without a stratum form
+    one of their own.
     """
     ship_package(documents.sparkSession)
     texts = documents.select(
@@ -177,11 +216,11 @@ def apply_quality_rules(
     by_stratum = stored(cutoffs.groupBy(F.col("stratum").alias("of")).agg(of_stratum), "cutoffs")
     judged = measured.join(small_side(by_stratum), F.coalesce("stratum", F.lit("")) == F.col("of"), "left")
     broken = F.array_compact(F.array(*(F.when(F.col(r) >= F.col("cutoffs")[r], F.lit(r)) for r in RULES)))
-    return judged.withColumn("broken_rules", broken).select(
+    return judged.withColumn("broken_rules", F.when(F.col("cutoffs").isNotNull(), broken)).select(
         F.col("id").alias("doc_id"),
         *_COUNTS[:5],
         "base_failed",
-        (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(F.size("broken_rules") <= 0, F.lit(True))).alias("kept"),
         "broken_rules",
     )
 

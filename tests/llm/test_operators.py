@@ -232,6 +232,15 @@ def test_cutoffs_hold_their_guarantee(spark):
     assert row[0] == pytest.approx(tail)
 
 
+def test_cutoffs_from_a_hundred_good_labels_in_each_of_four_strata(spark):
+    rules = [f"IF(good, 0.0, 0.2) AS {r}" if r == "symbols" else f"0.1 * rand(7) AS {r}" for r in quality_rules.RULES]
+    labelled = spark.range(520).selectExpr("string(id % 4) AS stratum", "id >= 80 AS good").selectExpr("*", *rules)
+    few = spark.range(60).selectExpr("'0' AS stratum", "id >= 20 AS good").selectExpr("*", *rules)
+    found = quality_rules.choose_cutoffs(labelled).collect()
+    assert {r.stratum for r in found if r.rule == "symbols" and 0 < r.cutoff <= 0.2} == {"0", "1", "2", "3"}
+    assert quality_rules.choose_cutoffs(few).count() == 0
+
+
 def test_class_model_counts_and_beats_the_plain_model(documents, odd_documents, no_documents):
     rows = class_model.class_model_scores(documents, F.col("doc_id") % 5 == 0).collect()
     tokens = {i: [*WORD.findall(t.translate(LOWER)), "\n"] for i, t in texts_of(documents).items()}
