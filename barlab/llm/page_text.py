@@ -9,7 +9,8 @@ main one. Vectors are compared by a hash that Spark sums up over pages, so a hos
 of pages.
 
 Parts that are never main text, such as navigation, forms, adverts or comments, are known by their
-element, class, id or role and left out, also inside the main slot.
+element, class, id or role and left out, also inside the main slot. Elements around the main text may
+have such names as well (``has-sidebar``), so one that holds most of a page's running text stays.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ from barlab.session import ship_package
 #: Share of a host's pages that a class must hold on, and share of the running text in the main slot.
 VALID_SHARE = 0.5
 TEXT_SHARE = 0.9
+#: Share of a page's running text with which a part stays in spite of its name.
+MOST = 0.5
 
 #: Elements whose content isn't text of the page.
 HIDDEN = "script style noscript template iframe object svg canvas head title".split()
 #: Elements that never hold main text.
-OUTSIDE = "nav header footer aside form button select textarea dialog menu".split()
+OUTSIDE = "nav header footer aside button select textarea dialog menu".split()
 #: Words in a class, id or role that mark such parts.
 OUTSIDE_NAMES = """
 ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header
@@ -40,6 +43,8 @@ menu modal nav navbar navigation newsletter notice notices pager pagination popu
 share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
 complementary contentinfo navigation
 """.split()
+#: Those of them for readers' answers, which may be longer than the main text.
+ANSWERS = "comment comments disqus replies reply responses".split()
 #: Elements that end a block of text.
 BLOCKS = """
 address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
@@ -48,7 +53,7 @@ header hr html li main menu nav ol p pre section summary table tbody td tfoot th
 #: Elements that make up the skeleton of a page.
 SKELETON = "article aside blockquote body div fieldset figure footer form header html main menu nav ol section table td th tr ul".split()
 
-_HIDDEN, _OUTSIDE, _NAMES, _BLOCKS = map(frozenset, (HIDDEN, OUTSIDE, OUTSIDE_NAMES, BLOCKS))
+_OUTSIDE, _NAMES, _ANSWERS, _BLOCKS = map(frozenset, (OUTSIDE, OUTSIDE_NAMES, ANSWERS, BLOCKS))
 _NESTED = frozenset(SKELETON) | _OUTSIDE
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN[:-2]) + r"|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -59,15 +64,58 @@ _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
-def _names(attributes: str) -> tuple[str, bool]:
-    """The element's first class, and whether a class, id or role puts it outside the main text."""
-    label, outside = "", False
+def _names(name: str, attributes: str) -> tuple[str, set[str]]:
+    """An element's first class, and what in its name, classes, id or role puts it outside the main text."""
+    label, marks = "", {"form"} if name == "form" else set()
     for kind, *values in _NAMED.findall(attributes):
         value = "".join(values)
         if kind.lower() == "class" and value.split():
             label = "." + value.split()[0]
-        outside = outside or any(w.lower() in _NAMES for w in _WORD.findall(value))
-    return label, outside
+        marks |= _NAMES.intersection(w.lower() for w in _WORD.findall(value))
+    return label, marks
+
+
+def wrappers(page: str) -> set[int]:
+    """Where elements begin that are named like parts outside the main text, but hold most of the running text.
+
+    Text of links, and of elements that never hold main text, doesn't count. Readers' answers, and
+    elements with no block of text inside, stay only if there is no other text.
+    """
+    open_elements: list[tuple[str, int, float, int, int]] = []
+    named: list[tuple[int, float, int]] = []
+    chars, blocks, outside, at, linked = 0, 0, 0, 0, False
+
+    def close() -> str:
+        nonlocal outside
+        name, begin, least, before, blocks_before = open_elements.pop()
+        outside -= name in _OUTSIDE
+        if least:
+            named.append((begin, least if blocks > blocks_before else 1.0, chars - before))
+        return name
+
+    for tag in _TAG.finditer(page):
+        if not outside and not linked:
+            chars += len(page[at : tag.start()].strip())
+        at = tag.end()
+        name = (tag[3] or "").lower()
+        if name == "a" or name in _BLOCKS:
+            linked = name == "a" and not tag[2]
+            blocks += name != "a" and not tag[2]
+        if name not in _NESTED:
+            continue
+        if tag[2]:
+            if any(name == x[0] for x in open_elements):
+                while close() != name:
+                    pass
+        elif not tag[4].endswith("/"):
+            marks = _names(name, tag[4])[1]
+            open_elements.append((name, tag.start(), (1.0 if marks & _ANSWERS else MOST) if marks else 0.0, chars, blocks))
+            outside += name in _OUTSIDE
+    if not outside and not linked:
+        chars += len(page[at:].strip())
+    while open_elements:
+        close()
+    return {begin for begin, least, held in named if held and held >= least * chars}
 
 
 def text_pieces(page: str) -> Iterator[tuple[str, str | None]]:
@@ -77,6 +125,7 @@ def text_pieces(page: str) -> Iterator[tuple[str, str | None]]:
     """
     open_elements: list[tuple[str, str]] = []
     path, outside, at = "", 0, 0
+    stay = wrappers(page)
     for tag in _TAG.finditer(page):
         if tag.start() > at and not outside:
             yield path, page[at : tag.start()]
@@ -91,7 +140,8 @@ def text_pieces(page: str) -> Iterator[tuple[str, str | None]]:
                         if closed == name:
                             break
             elif not tag[4].endswith("/"):
-                label, named = _names(tag[4]) if tag[4] else ("", False)
+                label, marks = _names(name, tag[4])
+                named = marks and tag.start() not in stay
                 open_elements.append((name, path))
                 path = f"{path}/{name}{label}"
                 if outside or ((name in _OUTSIDE or named) and name not in ("html", "body")):

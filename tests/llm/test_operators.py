@@ -286,6 +286,15 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="elementor-widget-wrap"', 'form action="/"'])
+def test_elements_around_the_main_text_stay(wrapper):
+    # made-up page
+    story = f"<h1>Title</h1><p>{STORY}</p><div class='sidebar'>Side</div><div class='comments'>{STORY} {STORY} {STORY}</div>"
+    page = f"<body><nav>{'<a>Menu</a>' * 99}</nav><{wrapper}>{story}</{wrapper.split()[0]}><div class=ad>Buy</div></body>"
+    assert page_text.main_text(page, None) == f"Title\n\n{STORY}"
+    assert page_text.main_text("<div class=ad>Buy this now</div><p>Short</p>", None) == "Short"
+
+
 def test_language_identification(documents, odd_documents, no_documents):
     rows = language_id.identify_languages(documents, F.col("doc_id") % 4 == 2).collect()
     lang = {r.doc_id: r.lang for r in documents.select("doc_id", "lang").collect()}
