@@ -1,23 +1,21 @@
 """Main text of web pages, found by comparing the pages of a host.
 
-Pages of one host are filled from a template. Its tokens are the elements of the page skeleton, each
-told apart by its path. For every token, the numbers of its occurrences on each page form a vector;
-tokens with equal vectors form an equivalence class. Classes that hold on most pages of the host make
-up the template (after EXALG, Arasu and Garcia-Molina, 2003), nested as their paths are. What lies
-between its tokens are slots, and the innermost slot that still holds nearly all running text is the
-main one. Vectors are compared by a hash that Spark sums up over pages, so a host may have any number
-of pages.
+Pages of one host are filled from a template, whose own text repeats from page to page. Every block
+of text, told apart by its wording and the path of its element, is counted over the host's different
+pages; blocks on at least half of them make up the template and are left out, and all other text stays.
+Copies of an article aren't different pages: pages with the same longest block count once.
 
 Parts that are never main text, such as navigation, forms, adverts or comments, are known by their
-element, class, id or role and left out, also inside the main slot. Elements around the main text may
-have such names as well (``has-sidebar``), so one that holds most of a page's running text stays.
+element, class, id or role and left out too. Elements around the main text may have such names as well
+(``has-sidebar``), so one that holds most of a page's running text stays.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +24,9 @@ from pyspark.sql import functions as F
 from barlab.llm.graph import small_side, stored
 from barlab.session import ship_package
 
-#: Share of a host's pages that a class must hold on, and share of the running text in the main slot.
-VALID_SHARE = 0.5
-TEXT_SHARE = 0.9
+#: Share of a host's different pages, and their least number, that a block of the template is on.
+TEMPLATE_SHARE = 0.5
+LEAST_PAGES = 3
 #: Share of a page's running text with which a part stays in spite of its name.
 MOST = 0.5
 
@@ -158,77 +156,54 @@ def text_pieces(page: str) -> Iterator[tuple[str, str | None]]:
         yield path, page[at:]
 
 
-def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and skeleton element: how often it occurs, and the characters of text in and below it."""
+def page_blocks(page: str) -> list[tuple[int, str]]:
+    """Blocks of text in a page, each with a hash of its path and wording."""
+    blocks: list[tuple[str, list[str]]] = [("", [])]
+    for path, text in text_pieces(page):
+        if text is None:
+            blocks.append((path, []))
+        else:
+            blocks[-1][1].append(text)
+    texts = ((path, " ".join(html.unescape("".join(parts)).split())) for path, parts in blocks if parts)
+    return [(_hash(f"{path} {text}"), text) for path, text in texts if text]
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page, its blocks and a null for the page itself, with a hash of the longest block."""
     for batch in batches:
         rows: list[tuple] = []
-        for host, row, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            times: dict[str, int] = {}
-            chars: dict[str, int] = {}
-            last = ""
-            for path, text in text_pieces(page or ""):
-                if text is not None:
-                    chars[path] = chars.get(path, 0) + len(text)
-                elif len(path) > len(last) and path != last:
-                    times[path] = times.get(path, 0) + 1
-                last = path
-            total = sum(chars.values())
-            for path, n in times.items():
-                held = sum(c for p, c in chars.items() if p == path or p.startswith(path + "/"))
-                rows.append((host, row, path, n, held, total))
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        names = ["host", "page", "path", "times", "chars", "page_chars"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-
-
-def main_slots(pages: DataFrame) -> DataFrame:
-    """``(host, slot)``: the path of the main slot of each host's template, from ``(host, html)``."""
-    numbered = pages.select("host", F.xxhash64("url", "html").alias("page"), "html")
-    tokens = numbered.mapInArrow(_skeletons, "host string, page long, path string, times long, chars long, page_chars long")
-    tokens = tokens.groupBy("host", "path").agg(
-        F.sum("times").alias("times"),
-        F.count("*").alias("pages"),
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
-        F.sum("chars").alias("chars"),
-        F.sum("page_chars").alias("page_chars"),
-    )
-    tokens = stored(tokens, "page-templates")
-    hosts = tokens.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    classes = tokens.groupBy("host", "pages", "vector").agg(F.count("*").alias("tokens"))
-    depth = F.size(F.split("path", "/"))
-    return (
-        tokens.join(classes, ["host", "pages", "vector"])
-        .join(hosts, "host")
-        .where((F.col("pages") >= VALID_SHARE * F.col("host_pages")) & (F.col("times") == F.col("pages")))
-        .where(F.col("chars") >= TEXT_SHARE * F.col("page_chars"))
-        .groupBy("host")
-        .agg(F.max_by("path", F.struct(depth, "tokens", "chars", "path")).alias("slot"))
-    )
-
-
-def main_text(page: str, slot: str | None) -> str:
-    """Blocks of text in ``slot``, or in the whole page if it lacks the slot."""
-    blocks: dict[bool, list[list[str]]] = {True: [[]], False: [[]]}
-    for path, text in text_pieces(page):
-        inside = slot is not None and (path == slot or path.startswith(slot + "/"))
-        for part in (blocks[False], blocks[True]) if inside else (blocks[False],):
-            if text is None:
-                part.append([])
-            else:
-                part[-1].append(text)
-        if not inside:
-            blocks[True].append([])
-    for inside in (True, False):
-        texts = [" ".join(html.unescape("".join(b)).split()) for b in blocks[inside] if b]
-        if found := "\n\n".join(t for t in texts if t):
-            return found
-    return ""
+        for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if blocks := page_blocks(page or ""):
+                longest = _hash(max((text for _, text in blocks), key=len))
+                rows += ((host, block, longest) for block in {None, *(block for block, _ in blocks)})
+        columns = list(zip(*rows, strict=True)) or [()] * 3
+        types = [pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "block", "longest"])
+
+
+def template_blocks(pages: DataFrame) -> DataFrame:
+    """``(host, template)``: hashes of the blocks that repeat over each host's different pages, from ``(host, html)``."""
+    blocks = pages.select("host", "html").mapInArrow(_count_blocks, "host string, block long, longest long").distinct()
+    blocks = stored(blocks.groupBy("host", "block").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES), "page-blocks")
+    hosts = blocks.where("block is null").select("host", F.col("pages").alias("host_pages"))
+    repeated = blocks.where("block is not null").join(hosts, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+    return repeated.groupBy("host").agg(F.collect_list("block").alias("template"))
+
+
+def main_text(page: str, template: Collection[int]) -> str:
+    """Blocks of text that aren't in the template, or all blocks if the page has no others."""
+    blocks = page_blocks(page)
+    return "\n\n".join([text for block, text in blocks if block not in template] or [text for _, text in blocks])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page or "", slot) for page, slot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+        pages = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
+        texts = [main_text(page or "", frozenset(template or ())) for page, template in pages]
         columns = [*batch.columns[:2], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 
@@ -237,13 +212,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page of ``(page_id, url, html)``.
 
     Returns ``page_id``, ``url``, ``text`` (blocks separated by an empty line) and ``n_chars``. A null
-    or empty page has an empty text. Pages without a url are compared with one another. A page that
-    lacks its host's main slot gives all text that isn't left out by name.
+    or empty page has an empty text. Pages without a url are compared with one another. A page with
+    nothing but template text gives all text that isn't left out by name.
     """
     ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    joined = pages.join(small_side(stored(main_slots(pages), "main-slots")), "host", "left").select("page_id", "url", "html", "slot")
+    templates = small_side(stored(template_blocks(pages), "page-templates"))
+    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
     id_type = pages.schema["page_id"].dataType.simpleString()
     return joined.mapInArrow(_extract, f"page_id {id_type}, url string, text string, n_chars long")
 

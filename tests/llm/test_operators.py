@@ -291,8 +291,20 @@ def test_elements_around_the_main_text_stay(wrapper):
     # made-up page
     story = f"<h1>Title</h1><p>{STORY}</p><div class='sidebar'>Side</div><div class='comments'>{STORY} {STORY} {STORY}</div>"
     page = f"<body><nav>{'<a>Menu</a>' * 99}</nav><{wrapper}>{story}</{wrapper.split()[0]}><div class=ad>Buy</div></body>"
-    assert page_text.main_text(page, None) == f"Title\n\n{STORY}"
-    assert page_text.main_text("<div class=ad>Buy this now</div><p>Short</p>", None) == "Short"
+    assert page_text.main_text(page, ()) == f"Title\n\n{STORY}"
+    assert page_text.main_text("<div class=ad>Buy this now</div><p>Short</p>", ()) == "Short"
+
+
+def test_only_text_that_repeats_over_different_pages_is_template(spark):
+    # made-up pages: headline and lead beside a long body, a box on every page, and one page with another layout
+    page = "<article><h1>News {0}</h1><div class=lead>Lead {0}</div><div class=body><p>{1} {0}</p><div class=box>Read also</div></div></article>"
+    pages = [(k, f"https://a.example/{k}", page.format(k, STORY * 5)) for k in range(5)]
+    pages += [(9, "https://a.example/9", f"<div class=photo><p>{STORY}</p></div><article><div class=body>Caption</div></article>")]
+    copies = [(20 + k, f"https://b.example/{k}", page.format(0, STORY)) for k in range(4)]
+    rows = page_text.extract_main_text(spark.createDataFrame(pages + copies, "page_id long, url string, html string")).collect()
+    text = {r.page_id: r.text for r in rows}
+    assert text[3] == f"News 3\n\nLead 3\n\n{STORY * 5} 3" and text[9] == f"{STORY}\n\nCaption"
+    assert text[21] == f"News 0\n\nLead 0\n\n{STORY} 0\n\nRead also"
 
 
 def test_language_identification(documents, odd_documents, no_documents):
