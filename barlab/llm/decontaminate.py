@@ -7,6 +7,9 @@ benchmark. What stood in the placeholders is then compared: at one place in a do
 value in the question must stand for the same value in the document, or the match is dropped. A
 document contains a question if its consistent windows cover ``COVERAGE`` of the question's.
 
+A capitalised word that begins a sentence may be a name or not, so its windows are looked up in both
+readings. Questions that are nearly all placeholders, such as sums, are looked up by their literal words.
+
 Before the join, a bit table of the benchmark's windows removes windows that can't match. Its size
 is fixed; on a full table, more windows go into the join, and the result stays the same.
 """
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.llm.words import Block, find_words, mix, span_hashes, text_blocks, whole_windows, window_hashes
@@ -27,6 +30,8 @@ WINDOW = 5
 COVERAGE = 0.8
 #: Fewest plain words in a window that is looked up.
 LEAST_PLAIN = 3
+#: The same where words that begin a sentence are read as names.
+LEAST_PLAIN_NAMED = 2
 #: Units that read as <unit>, by quantity.
 UNITS = """
 mm cm dm m km inch inches foot feet yard yards mile miles metre metres meter meters kilometre kilometres kilometer kilometers
@@ -52,6 +57,7 @@ def _hash_words(words: list[str]) -> np.ndarray:
 
 
 _UNIT_HASHES = np.sort(_hash_words(UNITS))
+_TEMPLATE, _NAMED, _LITERAL = range(3)
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (11, 12, 13))
 
 
@@ -94,50 +100,68 @@ class Templates:
         hashes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))
         use = count(plain) > 0
         self.slot = (number | unit | name)[use]
+        self.initial = (capital & ended & ~unit & ~number)[use]
         self.hashes, self.values = hashes[use], values[use]
         self.first = np.concatenate(([0], np.cumsum(use)))[found.first]
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """First words and hashes of the windows to look up. A text shorter than a window is one window."""
-        if not len(self.hashes):
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-        slots = np.concatenate(([0], np.cumsum(self.slot)))
+    def windows(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each reading: its number, first words and hashes of its windows, their hashes as templates, and which words are placeholders."""
+        if len(self.hashes) < WINDOW:
+            return
         at = np.flatnonzero(whole_windows(self.first, WINDOW))
-        at = at[slots[at + WINDOW] - slots[at] <= WINDOW - LEAST_PLAIN]
-        return at, window_hashes(self.hashes, WINDOW)[at] if len(at) else np.zeros(0, dtype=np.uint64)
+        named = self.slot | self.initial
+
+        def count(marks: np.ndarray) -> np.ndarray:
+            total = np.concatenate(([0], np.cumsum(marks)))
+            return total[at + WINDOW] - total[at]
+
+        few = count(self.slot) <= WINDOW - LEAST_PLAIN
+        both = few & (count(self.initial) > 0) & (count(named) <= WINDOW - LEAST_PLAIN_NAMED)
+        templates = window_hashes(self.hashes, WINDOW)
+        names = window_hashes(np.where(self.initial, _NAME, self.hashes), WINDOW)
+        yield _TEMPLATE, at[few], templates[at[few]], templates[at[few]], self.slot
+        yield _NAMED, at[both], names[at[both]], templates[at[both]], named
+        literal = window_hashes(self.values, WINDOW)[at[~few]]
+        yield _LITERAL, at[~few], literal, literal, self.slot
 
 
 def _windows(bits: np.ndarray | None):
-    """Windows of each text; with ``bits``, only those that the table has."""
+    """Windows of each text; with ``bits``, only those that the table has, and else literal ones only of texts without templates."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 words = Templates(block)
-                at, hashes = words.windows()
-                if bits is not None:
-                    place = hashes % np.uint64(_BITS)
-                    hit = (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
-                    at, hashes = at[hit > 0], hashes[hit > 0]
-                text = np.searchsorted(words.first, at, side="right") - 1
-                inside = at[:, None] + np.arange(WINDOW)
-                values = np.where(words.slot[inside], words.values[inside], 0).astype(np.uint64).view(np.int64) if len(at) else np.zeros((0, WINDOW), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(block.first_row + text)),
-                        pa.array(at - words.first[text]),
-                        pa.array(hashes.view(np.int64)),
-                        pa.ListArray.from_arrays(np.arange(0, values.size + 1, WINDOW, dtype=np.int32), values.ravel()),
-                    ],
-                    names=["id", "position", "template", "slots"],
-                )
+                has_template = np.zeros(block.n_texts, dtype=bool)
+                for reading, at, hashes, windows, slot in words.windows():
+                    text = np.searchsorted(words.first, at, side="right") - 1
+                    if bits is not None:
+                        place = hashes % np.uint64(_BITS)
+                        use = (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    else:
+                        use = ~has_template[text] if reading == _LITERAL else np.ones(len(at), dtype=bool)
+                        has_template[text] = True
+                    at, hashes, windows, text = at[use], hashes[use], windows[use], text[use]
+                    inside = at[:, None] + np.arange(WINDOW)
+                    values = np.where(slot[inside], words.values[inside], np.uint64(0)).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(block.first_row + text)),
+                            pa.array(at - words.first[text]),
+                            pa.array(hashes.view(np.int64)),
+                            pa.array(windows.view(np.int64)),
+                            pa.array(np.full(len(at), reading == _NAMED)),
+                            pa.ListArray.from_arrays(np.arange(0, values.size + 1, WINDOW, dtype=np.int32), values.ravel()),
+                        ],
+                        names=["id", "position", "template", "window", "named", "slots"],
+                    )
 
     return read
 
 
 def _template_windows(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(_windows(bits), f"id {id_type}, position long, template long, slots array<long>")
+    return texts.mapInArrow(_windows(bits), f"id {id_type}, position long, template long, window long, named boolean, slots array<long>")
 
 
 def _bit_table(windows: DataFrame) -> np.ndarray:
@@ -174,22 +198,37 @@ def find_benchmark_items(
     """
     ship_package(documents.sparkSession)
     items = _template_windows(benchmark.select(F.col("item_id").alias("id"), "text"))
-    items = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "template", F.col("slots").alias("item_slots"))
-    sizes = items.groupBy("item_id").agg(F.count_distinct("template").alias("n_windows"))
+    items = items.select(
+        F.col("id").alias("item_id"),
+        F.col("position").alias("item_position"),
+        "template",
+        "window",
+        F.col("named").alias("item_named"),
+        F.col("slots").alias("item_slots"),
+    )
+    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
     bits = _bit_table(items)
     found = _template_windows(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), bits)
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["slots"] != 0)
+
+    def match(use: Column) -> Column:
+        """Windows found and values compared at one place; null if a value of the question stands for several."""
+        windows, values = F.collect_set(F.when(use, F.col("window"))), F.array_distinct(F.flatten(F.collect_set(F.when(use, pairs))))
+        consistent = F.size(F.array_distinct(F.transform(values, lambda x: x["item_slots"]))) == F.size(values)
+        return F.when(consistent & (F.size(windows) > 0), F.struct(windows.alias("windows"), values.alias("pairs")))
+
     places = (
-        found.join(items, "template")
+        found.drop("window")
+        .join(items, "template")
         .groupBy("id", "item_id", (F.col("position") - F.col("item_position")).alias("place"))
-        .agg(F.collect_set("template").alias("templates"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        .agg(F.coalesce(match(F.lit(True)), match(~F.col("named") & ~F.col("item_named"))).alias("match"))
     )
-    values = F.size(F.array_distinct(F.transform("pairs", lambda x: x["item_slots"])))
     return (
-        places.where(values == F.size("pairs"))
+        places.where("match is not null")
+        .select("id", "item_id", "match.*")
         .withColumn("changed", F.exists("pairs", lambda x: x["slots"] != x["item_slots"]))
         .groupBy("id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("templates")))).alias("n_found"), F.every("changed").alias("changed"))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("n_found"), F.every("changed").alias("changed"))
         .join(sizes, "item_id")
         .where(F.col("n_found") >= coverage * F.col("n_windows"))
         .select(F.col("id").alias("doc_id"), "item_id", (F.col("n_found") / F.col("n_windows")).alias("coverage"), "changed")

@@ -178,6 +178,16 @@ def test_benchmark_items_with_other_numbers_and_names(spark, no_documents):
     assert decontaminate.find_benchmark_items(no_documents, benchmark).count() == 0
 
 
+def test_benchmark_names_that_begin_sentences_and_sums(spark):
+    # made-up questions and documents
+    tom, task = "Tom has 3 apples. Tom buys 5 more apples. How many apples does Tom have?", "Compute 12 + 7 - 30 * 4 + 18 / 6 = ?"
+    benchmark = spark.createDataFrame([(1, tom), (2, task)], "item_id long, text string")
+    anna = tom.replace("Tom", "Anna").replace("3", "4").replace("5", "6")
+    rows = [(1, anna), (2, f"Now this. {task} Well."), (3, task.replace("30", "31")), (4, tom), (5, anna.replace("Anna buys", "Peter buys"))]
+    found = decontaminate.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 2, False), (4, 1, False)}
+
+
 def test_benchmark_passages_in_documents(spark, small_dir, documents):
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet")
     plain = lambda t: " ".join(re.sub(r"[^\w\s]", "", t.lower()).split())
