@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trades", "listings", "actions", "payloads", "forecasts")
+TABLES = ("trades", "listings", "actions", "payloads", "indicator_payloads", "forecasts", "documents", "embeddings")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
