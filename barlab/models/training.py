@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -181,24 +182,27 @@ def importance_frame(spark, models: dict[str, PipelineModel], cols: Sequence[str
     return df.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-def compare(predictions: dict[str, DataFrame], dataset: DataFrame) -> DataFrame:
+def baseline_error(dataset: DataFrame) -> float:
+    """Test RMSE of always predicting the mean training label."""
+    mean_label = dataset.where(F.col("split") == "train").agg(F.avg("label")).first()[0]
+    test = dataset.where(F.col("split") == "test")
+    return regression_error(test.withColumn("prediction", F.lit(mean_label))).first()["rmse"]
+
+
+def compare(predictions: dict[str, DataFrame], dataset: DataFrame,
+            baseline: float | None = None) -> DataFrame:
     """Per model: test rows, test RMSE and the RMSE of predicting the mean training label.
 
-    The mean training label is one aggregate number; it enters the baseline as a literal.
+    Reports that share their rows pass in one ``baseline_error``; added up anew, it could
+    differ in the last digit.
     """
-    mean_label = dataset.where(F.col("split") == "train").agg(F.avg("label")).first()[0]
-    test = dataset.where(F.col("split") == "test")
-    baseline = regression_error(test.withColumn("prediction", F.lit(mean_label)))
-    base_rmse = baseline.first()["rmse"]
+    base_rmse = baseline_error(dataset) if baseline is None else baseline
     parts = [
         regression_error(p).select(F.lit(name).alias("model"), F.col("n").alias("test_rows"),
                                    "rmse", F.lit(base_rmse).alias("baseline_rmse"))
         for name, p in predictions.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def save_models(models: dict[str, PipelineModel], path: str) -> None:

@@ -47,12 +47,13 @@ def compare_request_parameters(weekly: DataFrame, out_dir: str) -> DataFrame:
     shared = (tables.groupBy("symbol", "ts").agg(F.count(F.lit(1)).alias("settings"))
               .where(F.col("settings") == len(settings)))
     split = TR.persisted(L.time_split(shared).select("symbol", "ts", "split"))
-    reports = []
+    reports, baseline = [], None
     for n, x in settings:
         chosen = tables.where((F.col("time_period") == n) & (F.col("series_type") == x))
         dataset = TR.persisted(chosen.join(split, ["symbol", "ts"]))
         model = TR.fit_random_forest(dataset, cols)
-        report = TR.compare({"random_forest": TR.test_predictions(model, dataset)}, dataset).first()
+        baseline = TR.baseline_error(dataset) if baseline is None else baseline
+        report = TR.compare({"random_forest": TR.test_predictions(model, dataset)}, dataset, baseline).first()
         train_rows = dataset.where(F.col("split") == "train").count()
         reports.append((n, x, train_rows, report.test_rows, report.rmse, report.baseline_rmse))
         dataset.unpersist()
@@ -86,7 +87,7 @@ def compare_forest_inputs(dataset: DataFrame, model_dir: str) -> DataFrame:
     Scaled forests are saved with their assembly and scaler, and the saved ones are judged.
     """
     test = dataset.where(F.col("split") == "test")
-    reports = []
+    reports, baseline = [], TR.baseline_error(dataset)
     for cols in (full_feature_columns(), tree_feature_columns()):
         models = {
             f"none_{len(cols)}": TR.fit_random_forest(dataset, cols),
@@ -99,7 +100,7 @@ def compare_forest_inputs(dataset: DataFrame, model_dir: str) -> DataFrame:
             "train": TR.test_predictions(scaled, dataset),
             "separate": separately_scaled_predictions(scaled, test),
         }
-        reports.append(TR.compare(predictions, dataset).select(
+        reports.append(TR.compare(predictions, dataset, baseline).select(
             F.lit(len(cols)).alias("features"), F.col("model").alias("scaling"), "test_rows",
             "rmse", "baseline_rmse"))
     report = reduce(DataFrame.unionByName, reports)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.models import scaling
+from barlab.models import boosting, scaling
 from barlab.models import training as TR
 from barlab.operators.bars import latest_rows
 from barlab.plans.features import (
@@ -156,6 +156,31 @@ def run_train_and_compare_full_features(spark: SparkSession, data_dir: str) -> D
     return train_and_compare_full(spark, data_dir, f"{new_run_dir(spark, 'full_models')}/models")
 
 
+def fit_regularised_boosting(dataset: DataFrame, out_dir: str,
+                             s: boosting.BoostingSettings = boosting.BoostingSettings()) -> DataFrame:
+    """Boosted trees with penalised leaves on the 53 tree features, as a table of tree nodes.
+
+    Saves the model to ``out_dir``/model, reads it back, and with the saved model writes the forecasts
+    of the test rows (``out_dir``/predictions) and their error beside that of the mean training
+    label (``out_dir``/error). Returns the saved table.
+    """
+    features = tree_feature_columns()
+    boosting.fit_boosted_trees(dataset.where("split = 'train'"), features, s).save(f"{out_dir}/model")
+    model = boosting.BoostedTrees.load(dataset.sparkSession, f"{out_dir}/model", features)
+    predictions = model.transform(dataset.where("split = 'test'")).select("symbol", "ts", "label", "prediction")
+    predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    predictions = dataset.sparkSession.read.parquet(f"{out_dir}/predictions")
+    TR.compare({"boosted_trees": predictions}, dataset).write.mode("overwrite").parquet(f"{out_dir}/error")
+    return model.nodes
+
+
+def run_fit_regularised_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of 100 boosted trees with penalised leaves, fitted to the full weekly feature table."""
+    out = new_run_dir(spark, "regularised_boosting")
+    supervised(load_feature_table(spark, data_dir), full_feature_columns()).write.parquet(f"{out}/dataset")
+    return fit_regularised_boosting(spark.read.parquet(f"{out}/dataset"), out)
+
+
 def score_latest(spark: SparkSession, features: DataFrame, model_dir: str) -> DataFrame:
     """Forecast next week's adjusted close from each symbol's newest complete feature row.
 

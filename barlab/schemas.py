@@ -60,6 +60,7 @@ INPUT_SCHEMAS = {
     "listings": LISTINGS,
     "actions": ACTIONS,
     "payloads": PAYLOADS,
+    "indicator_payloads": PAYLOADS,
     "forecasts": FORECASTS,
 }
 
