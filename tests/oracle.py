@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -15,6 +16,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
         for t in TABLES:
+            if not os.path.exists(f"{data_dir}/{t}.parquet"):
+                continue
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
