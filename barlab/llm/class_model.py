@@ -1,18 +1,21 @@
 """Perplexity from a Brown class-based bigram model.
 
-Words that are frequent in the training texts are put into classes by exchange clustering: in each
-round, every word of one half of the vocabulary moves to the class that raises the average mutual
-information of neighbouring classes most, given the other words' classes (as in Uszkoreit and
-Brants, 2008, where moves of a round are decided side by side). The model then is
+Words that occur three times or more in the training texts are put into classes by exchange clustering:
+in each round, every word of one half of the core vocabulary moves to the class that raises the average
+mutual information of neighbouring classes most, given the other words' classes (as in Uszkoreit and
+Brants, 2008, where moves of a round are decided side by side). All other words then choose their class
+in the same way. The model is
 
     P(text) = product of P(class | class before) * P(word | class),
 
-where every text ends with an end token, which is also what stands before its first word. All words
-outside the clustered vocabulary form a class of their own, in which absolute discounting leaves
-room for unseen words. Counts cover the whole training text.
+where every text ends with an end token, which is also what stands before its first word. Words seen
+once or twice form a class of their own, in which absolute discounting leaves room for unseen words.
+Counts cover the whole training text.
 
-Texts are read twice, to count words and to encode them as word numbers; everything after works on
-the encoded texts. What reaches Spark's driver is bounded by the vocabulary and the number of classes.
+Texts are read twice, to count words and to encode them. The most frequent words become numbers, whose
+classes every task knows. Those of all other words stay in a Spark table keyed by word, however long it
+gets: each of their occurrences is joined with it, along with the classes beside it. Only tables of
+classes by classes, and of frequent words by classes, reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -25,11 +28,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm.graph import stored, summed
+from barlab.llm.graph import stored
 from barlab.llm.words import find_words, span_hashes, text_blocks
 from barlab.session import ship_package
 
-#: Words to cluster, at most: those with numbers below RARE. The first CORE of them shape the classes.
+#: Frequent words, with numbers below RARE, are known to every task. The first CORE of them shape the classes.
 RARE = 65_535
 CORE = 8_192
 MIN_COUNT = 3
@@ -38,6 +41,8 @@ ROUNDS = 5
 #: Weight, in tokens, of the plain class frequencies in P(class | class before).
 PRIOR = 50.0
 _MERGED = 1 << 21
+#: Files that one task reads to count neighbours, at most, and numbers that are added up together.
+_SPLITS, _STRIP = 16, 1 << 16
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +66,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Vocabulary:
-    """Numbers of the words to cluster, 0 for the most frequent. Others get ``RARE``."""
+    """Numbers of frequent words, 0 for the most frequent. Others get ``RARE``."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -111,13 +116,34 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sum_over(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, np.ndarray], None]) -> np.ndarray:
-    """``summed`` for an ``add`` that takes the tokens of a few texts at a time."""
+    """The array to which ``add`` adds what it counts in the tokens of a few texts at a time.
 
-    def add_batch(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        for at in range(0, len(batch), 512):
-            add(_joined(batch.column(0)[at : at + 512])[0], counts)
+    Each task has one such array, and passes it on in strips that are added up in many places.
+    """
 
-    return summed(texts.select("numbers"), shape, add_batch)
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, dtype=np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                add(_joined(batch.column(0)[at : at + 512])[0], counts)
+        for at in range(0, counts.size, _STRIP):
+            strip = counts.reshape(-1)[at : at + _STRIP].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([strip])], names=["at", "sums"])
+
+    def whole(table: pa.Table) -> pa.Table:
+        total = np.zeros(len(table.column("sums")[0].as_py()) // 8, dtype=np.int64)
+        for sums in table.column("sums"):
+            total += np.frombuffer(sums.as_py(), dtype=np.int64)
+        return pa.table({"at": table.column("at")[:1], "sums": [total.tobytes()]})
+
+    texts = texts.select("numbers")
+    files = texts.rdd.getNumPartitions()
+    texts = texts.coalesce(max(texts.sparkSession.sparkContext.defaultParallelism, files // _SPLITS))
+    found = texts.mapInArrow(partial, "at long, sums binary").groupBy("at").applyInArrow(whole, "at long, sums binary").collect()
+    total = np.zeros(int(np.prod(shape)), dtype=np.int64)
+    for at, sums in found:
+        total[at : at + _STRIP] = np.frombuffer(sums, dtype=np.int64)
+    return total.reshape(shape)
 
 
 def _neighbours(texts: DataFrame, classes: np.ndarray, words: int) -> np.ndarray:
@@ -134,26 +160,32 @@ def _neighbours(texts: DataFrame, classes: np.ndarray, words: int) -> np.ndarray
     return _sum_over(texts, (2, words, n), add)
 
 
-def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The best class of every word, the others' classes being as they are.
+def _best_classes(after: np.ndarray, before: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The class for each word that suits its neighbours best.
 
-    ``after[w, c]`` and ``before[w, c]`` count word w following and preceding class c. Class CLASSES
-    (words not clustered yet) and CLASSES + 1 (ends of texts) are neighbours, but no word moves there.
+    ``after[w, c]`` and ``before[w, c]`` count word w following and preceding class c. ``steps`` holds the
+    same two counts for all words of each class. Class CLASSES (words without a class) and CLASSES + 1 (ends of texts) are
+    neighbours, but no word moves there.
     """
-    n = CLASSES + 2
-    follow, precede = np.zeros((n, n)), np.zeros((n, n))
-    np.add.at(follow, classes, after)
-    np.add.at(precede, classes, before)
 
     def information(pairs: np.ndarray) -> np.ndarray:
         pairs = pairs[:CLASSES] + 0.1
         return np.log(pairs * pairs.sum() / pairs.sum(axis=0) / pairs.sum(axis=1, keepdims=True))
 
-    return np.argmax(after @ information(follow).T + before @ information(precede).T, axis=1)
+    return np.argmax(after @ information(steps[0]).T + before @ information(steps[1]).T, axis=1)
+
+
+def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The best class of every word, the others' classes being as they are."""
+    n = CLASSES + 2
+    steps = np.zeros((2, n, n))
+    np.add.at(steps[0], classes, after)
+    np.add.at(steps[1], classes, before)
+    return _best_classes(after, before, steps)
 
 
 def cluster_words(texts: DataFrame, words: int) -> np.ndarray:
-    """Class of every word number, of rare words (CLASSES) and of the end token (the last entry)."""
+    """Class of every frequent word, of all other words (CLASSES) and of the end token (the last entry)."""
     classes = np.full(RARE + 2, CLASSES)
     classes[-1] = CLASSES + 1
     classes[: min(CLASSES, words)] = np.arange(min(CLASSES, words))
@@ -169,35 +201,78 @@ def cluster_words(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _score(classes: np.ndarray, step: np.ndarray, emit: np.ndarray, plain: np.ndarray):
+    """Score what lies between and in frequent words and ends of texts; the rest is left at 0."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 tokens, first = _joined(part.column(3))
-                of = classes[tokens]
-                model = step[of[:-1], of[1:]] + emit[tokens[1:]]
-                totals = [np.add.reduceat(x, first[:-1]) for x in (model, plain[tokens[1:]], tokens[1:] == RARE)]
+                of, rare = classes[tokens], tokens == RARE
+                model = np.where(rare[:-1] | rare[1:], 0, step[of[:-1], of[1:]]) + emit[tokens[1:]]
+                totals = [np.add.reduceat(x, first[:-1]) for x in (model, plain[tokens[1:]], rare[1:])]
                 columns = [*part.columns[:3], *map(pa.array, (np.diff(first), totals[2].astype(np.int64), totals[0], totals[1]))]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "id", "held_out", "n_tokens", "n_rare", "model", "plain"])
 
     return score
 
 
-def _rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [np.frombuffer(x, dtype=np.int64) for x in batch.column(1).to_pylist()]
-        rows = np.repeat(batch.column(0).to_numpy(), [len(x) for x in texts])
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(texts))], names=["row", "word"])
+_OCCURRENCE = "row long, held_out boolean, word long, before int, after int, next long"
+
+
+def _other_words(classes: np.ndarray):
+    """Each occurrence of a word without a number, between the classes beside it.
 
+    A neighbour without a number has class -1; if it follows, it is ``next``.
+    """
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 512):
+                part = batch.slice(start, 512)
+                tokens, first = _joined(part.column("numbers"))
+                words = np.frombuffer(b"".join(part.column("rare").to_pylist()), dtype=np.int64)
+                at = np.flatnonzero(tokens == RARE)
+                text = pa.array(np.searchsorted(first, at, side="right") - 1)
+                before, after = (np.where(tokens[beside] == RARE, -1, classes[tokens[beside]]) for beside in (at - 1, at + 1))
+                following = pa.array(np.append(words[1:], 0)[: len(words)], mask=after >= 0)
+                columns = [part.column("row").take(text), part.column("held_out").take(text), pa.array(words)]
+                columns += [pa.array(before, pa.int32()), pa.array(after, pa.int32()), following]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "held_out", "word", "before", "after", "next"])
+
+    return occurrences
 
-def class_model_scores(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+
+def _choose(steps: np.ndarray):
+    """The class of each word, from how often it stood between which classes."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                part = batch.slice(at, 4096)
+                seen = part.column("seen")
+                word = np.repeat(np.arange(len(part)), np.diff(seen.offsets.to_numpy()))
+                places = seen.flatten()
+                counts = np.zeros((2, len(part), CLASSES + 2))
+                for side, name in zip(counts, ("before", "after"), strict=True):
+                    beside = places.field(name).to_numpy()
+                    np.add.at(side, (word, np.where(beside < 0, CLASSES, beside)), places.field("n").to_numpy())
+                best = pa.array(_best_classes(*counts, steps), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column("word"), best], names=["chosen", "class"])
+
+    return choose
+
+
+def class_model_scores(
+    documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", frequent: int = RARE
+) -> DataFrame:
     """Score every text by a class model and a plain add-one model, learned from those not ``held_out``.
 
     Returns one row per row of ``documents``: ``doc_id``, ``held_out``, ``n_tokens`` (words and the end
     token), ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and ``score``, the
     log10 probabilities under the plain and the class model. ``perplexity`` is per token, from
     ``score``. A null text reads as empty: only its end token is scored. With no training text at all,
-    scores come from the priors alone.
+    scores come from the priors alone. ``frequent`` is how many words every task knows by number.
     """
     ship_package(documents.sparkSession)
     texts = documents.select(
@@ -212,7 +287,7 @@ def class_model_scores(documents: DataFrame, held_out: Column, id_column: str =
     tokens, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
-    top = counts.where(F.col("n") >= MIN_COUNT).orderBy(F.desc("n"), "word").limit(RARE).toArrow()
+    top = counts.where(F.col("n") >= MIN_COUNT).orderBy(F.desc("n"), "word").limit(min(frequent, RARE)).toArrow()
     vocabulary = Vocabulary(top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy())
 
     encoded = stored(
@@ -226,12 +301,36 @@ def class_model_scores(documents: DataFrame, held_out: Column, id_column: str =
     n = CLASSES + 2
 
     def add_steps(tokens: np.ndarray, counts: np.ndarray) -> None:
-        counts += np.bincount(classes[tokens[:-1]] * n + classes[tokens[1:]], minlength=n * n).reshape(n, n)
-
-    steps = _sum_over(learned, (n, n), add_steps)
+        known = (tokens[:-1] != RARE) & (tokens[1:] != RARE)
+        pairs = classes[tokens[:-1]] * n + classes[tokens[1:]]
+        for side, chosen in zip(counts, (pairs, pairs[known]), strict=True):
+            side += np.bincount(chosen, minlength=n * n).reshape(n, n)
+
+    so_far, steps = _sum_over(learned, (2, n, n), add_steps)
+
+    others = encoded.mapInArrow(_other_words(classes), _OCCURRENCE)
+    places = others.where("not held_out").groupBy("word", "before", "after").agg(F.count("*").alias("n"))
+    places = places.groupBy("word").agg(F.collect_list(F.struct("before", "after", "n")).alias("seen"), F.sum("n").alias("n"))
+    chosen = places.where(F.col("n") >= MIN_COUNT).select("word", "seen")
+    chosen = stored(chosen.mapInArrow(_choose(np.stack([so_far.T, so_far])), "chosen long, class int"), "word-classes")
+    lexicon = counts.join(chosen, F.col("word") == F.col("chosen"), "left").drop("chosen")
+    lexicon = stored(lexicon.withColumn("class", F.coalesce("class", F.lit(CLASSES))), "lexicon")
+    own = F.coalesce("class", F.lit(CLASSES)).alias("own")
+    others = stored(others.join(lexicon, "word", "left").select("row", "held_out", "before", own, "after", "n", "next"), "other-words")
+    ahead = others.where("next is not null").select("row", "held_out", F.col("own").alias("before"), F.col("next").alias("word"))
+    ahead = stored(ahead.join(lexicon, "word", "left").select("row", "held_out", "before", own), "other-pairs")
+
+    beside = others.select("held_out", F.explode(F.array(F.struct("before", "own"), F.struct(F.col("own").alias("before"), F.col("after").alias("own")))).alias("s"))
+    beside = beside.select("held_out", "s.*").where("before >= 0 and own >= 0").union(ahead.drop("row"))
+    for a, b, times in beside.where("not held_out").groupBy("before", "own").count().collect():
+        steps[a, b] += times
     share = (steps.sum(axis=0) + 1) / (steps.sum() + n)
     step = np.log10((steps + PRIOR * share) / (steps.sum(axis=1, keepdims=True) + PRIOR))
+
     size = np.bincount(classes[:words], weights=vocabulary.counts, minlength=n)
+    chosen_sizes = lexicon.where(F.col("class") < CLASSES).groupBy("class").agg(F.sum("n")).collect()
+    for c, total in chosen_sizes:
+        size[c] += total
     emit, plain = np.zeros(RARE + 2), np.zeros(RARE + 2)
     emit[:words] = np.log10(vocabulary.counts / size[classes[:words]])
     all_tokens, all_types = tokens + ends, distinct + (ends > 0)
@@ -243,16 +342,30 @@ def class_model_scores(documents: DataFrame, held_out: Column, id_column: str =
         "row long, id long, held_out boolean, n_tokens long, n_rare long, model double, plain double",
     )
 
-    left, types = tokens - int(vocabulary.counts.sum()), distinct - words
+    # words without a class: those seen once or twice, and a share for the unseen
+    left, types = once + 2 * twice, once + twice
     off = once / (once + 2 * twice) if once else 0.5
-    seen = F.col("n").isNotNull()
-    rare = encoded.select("row", "rare").mapInArrow(_rare_words, "row long, word long").join(counts, "word", "left")
-    rare = rare.groupBy("row").agg(
-        F.count("n").alias("rare_known"),
-        F.sum(F.log10(F.when(seen, F.col("n") - off).otherwise(off * types + 1) / (left + 1))).alias("rare_model"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / every)).alias("rare_plain"),
-    )
+    size[CLASSES] = left + 1
+    weight = F.when(F.col("n").isNull(), off * types + 1).when(F.col("own") == CLASSES, F.col("n") - off).otherwise(F.col("n"))
+    table = [(a, b, float(step[a, b])) for a in range(n) for b in range(n)]
+    table = documents.sparkSession.createDataFrame(table, "a int, b int, step double")
+    sizes = documents.sparkSession.createDataFrame([(c, float(size[c])) for c in range(CLASSES + 1)], "c int, size double")
+    into, out_of = (F.broadcast(table.toDF(f"{side}_a", f"{side}_b", side)) for side in ("into", "out_of"))
     zero = F.lit(0.0)
+    rare = (
+        others.join(into, (F.col("before") == F.col("into_a")) & (F.col("own") == F.col("into_b")), "left")
+        .join(out_of, (F.col("own") == F.col("out_of_a")) & (F.col("after") == F.col("out_of_b")), "left")
+        .join(F.broadcast(sizes), F.col("own") == F.col("c"))
+        .select(
+            "row",
+            F.col("n").isNotNull().cast("long").alias("known"),
+            (F.coalesce("into", zero) + F.coalesce("out_of", zero) + F.log10(weight / F.col("size"))).alias("model"),
+            F.log10((F.coalesce("n", F.lit(0)) + 1) / every).alias("plain"),
+        )
+    )
+    between = ahead.join(into, (F.col("before") == F.col("into_a")) & (F.col("own") == F.col("into_b")))
+    rare = rare.union(between.select("row", F.lit(0).cast("long"), "into", zero)).groupBy("row")
+    rare = rare.agg(F.sum("known").alias("rare_known"), F.sum("model").alias("rare_model"), F.sum("plain").alias("rare_plain"))
     return (
         scored.join(rare, "row", "left")
         .select(

@@ -267,6 +267,16 @@ def test_class_model_counts_and_beats_the_plain_model(documents, odd_documents,
     assert class_model.class_model_scores(no_documents, F.lit(False)).count() == 0
 
 
+def test_words_beyond_the_frequent_ones_have_classes_too(documents, odd_documents):
+    held_out = F.col("doc_id") % 5 == 0
+    all_known, few_known = ({r.doc_id: r for r in class_model.class_model_scores(documents, held_out, frequent=k).collect()} for k in (65_535, 300))
+    assert all(few_known[i].base_score == pytest.approx(r.base_score) and few_known[i].n_known == r.n_known for i, r in all_known.items())
+    totals = [sum(r.score for r in rows.values() if r.held_out) for rows in (all_known, few_known)]
+    assert totals[1] == pytest.approx(totals[0], rel=0.05) and totals[1] > sum(r.base_score for r in few_known.values() if r.held_out)
+    odd = class_model.class_model_scores(odd_documents, F.col("doc_id") == 1, frequent=1)
+    assert odd.count() == len(ODD_ROWS) and odd.where("isnan(score) or score is null").count() == 0
+
+
 def test_source_mix_meets_its_weights(spark, odd_documents, no_documents):
     documents = spark.range(20_000).selectExpr("id AS doc_id", "'some text' AS text", "IF(id % 10 = 0, 'rare', NULL) AS source", "1 AS replica")
     weights = spark.createDataFrame([("rare", 3.0), (None, 1.0), ("none", 5.0)], "source string, weight double")
