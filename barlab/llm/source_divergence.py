@@ -29,6 +29,8 @@ UNITS = 1_000_000_000
 SMOOTHING = 5
 #: Sources in a block of sources, and terms in a block of terms, on average.
 SOURCES, TERMS = 64, 4096
+#: Counts that a task keeps before it adds them up and passes them on.
+PENDING = 1 << 19
 
 #: ASCII letters in lower case and all bytes of other characters as they are; the rest separates terms.
 _TERM_BYTE = np.arange(256, dtype=np.uint8)
@@ -40,10 +42,18 @@ _PARTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("item", pa.
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each batch: how often each group has each term, and in how many documents."""
+    """How often each group has each term, and in how many documents, for some texts at a time."""
     for batch in batches:
         lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
         group = lang.indices.to_numpy().astype(np.int64) * max(len(source.dictionary), 1) + source.indices.to_numpy()
+
+        def counted(found: list[pa.Table], lang=lang.dictionary, source=source.dictionary) -> list[pa.RecordBatch]:
+            total = pa.concat_tables(found).group_by(["group", "term"], use_threads=False).aggregate([("count", "sum"), ("documents", "sum")])
+            of_lang, of_source = np.divmod(total.column("group").to_numpy(), max(len(source), 1))
+            groups = [lang.take(pa.array(of_lang)), source.take(pa.array(of_source))]
+            columns = [*groups, *(total.column(c) for c in ("term", "count_sum", "documents_sum"))]
+            return pa.table(columns, names=["lang", "source", "term", "count", "documents"]).to_batches()
+
         found = []
         for block in text_blocks(batch.column("text")):
             data = _TERM_BYTE[block.data]
@@ -58,20 +68,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = pa.array([raw[a:b] for a, b in zip(words.starts[first], words.ends[first], strict=True)], pa.binary()).cast(pa.string())
             count, documents = np.bincount(place, times, len(key)).astype(np.int64), np.bincount(place, minlength=len(key))
             found.append(pa.table({"group": of, "term": terms.take(pa.array(term)), "count": count, "documents": documents}))
-        if not found:
-            continue
-        total = pa.concat_tables(found).group_by(["group", "term"], use_threads=False).aggregate([("count", "sum"), ("documents", "sum")])
-        of_lang, of_source = np.divmod(total.column("group").to_numpy(), max(len(source.dictionary), 1))
-        table = pa.table(
-            {
-                "lang": lang.dictionary.take(pa.array(of_lang)),
-                "source": source.dictionary.take(pa.array(of_source)),
-                "term": total.column("term"),
-                "count": total.column("count_sum"),
-                "documents": total.column("documents_sum"),
-            }
-        )
-        yield from table.to_batches()
+            if sum(part.num_rows for part in found) > PENDING:
+                yield from counted(found)
+                found = []
+        if found:
+            yield from counted(found)
 
 
 def _share(count: Column | str, total: str, terms: str) -> Column:
