@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from hashlib import blake2b
 
@@ -30,6 +31,9 @@ LEAST_PAGES = 3
 #: Share of a page's running text with which a part stays in spite of its name.
 MOST = 0.5
 
+#: Paths of more characters, in very deep pages, are kept as a hash.
+LONGEST_PATH = 1000
+
 #: Elements whose content isn't text of the page.
 HIDDEN = "script style noscript template iframe object svg canvas head title".split()
 #: Elements that never hold main text.
@@ -53,9 +57,10 @@ SKELETON = "article aside blockquote body div fieldset figure footer form header
 
 _OUTSIDE, _NAMES, _ANSWERS, _BLOCKS = map(frozenset, (OUTSIDE, OUTSIDE_NAMES, ANSWERS, BLOCKS))
 _NESTED = frozenset(SKELETON) | _OUTSIDE
+#: A tag without an end stops at the next one, and nothing is tried twice, so a page of broken tags takes no longer.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN[:-2]) + r"|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN[:-2]) + r"|title)\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^\"'<>])*+)>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -81,11 +86,13 @@ def wrappers(page: str) -> set[int]:
     """
     open_elements: list[tuple[str, int, float, int, int]] = []
     named: list[tuple[int, float, int]] = []
+    names: Counter[str] = Counter()
     chars, blocks, outside, at, linked = 0, 0, 0, 0, False
 
     def close() -> str:
         nonlocal outside
         name, begin, least, before, blocks_before = open_elements.pop()
+        names[name] -= 1
         outside -= name in _OUTSIDE
         if least:
             named.append((begin, least if blocks > blocks_before else 1.0, chars - before))
@@ -102,10 +109,11 @@ def wrappers(page: str) -> set[int]:
         if name not in _NESTED:
             continue
         if tag[2]:
-            if any(name == x[0] for x in open_elements):
+            if names[name]:
                 while close() != name:
                     pass
         elif not tag[4].endswith("/"):
+            names[name] += 1
             marks = _names(name, tag[4])[1]
             open_elements.append((name, tag.start(), (1.0 if marks & _ANSWERS else MOST) if marks else 0.0, chars, blocks))
             outside += name in _OUTSIDE
@@ -122,6 +130,7 @@ def text_pieces(page: str) -> Iterator[tuple[str, str | None]]:
     Parts outside the main text are passed over. Elements left open end with the one around them.
     """
     open_elements: list[tuple[str, str]] = []
+    names: Counter[str] = Counter()
     path, outside, at = "", 0, 0
     stay = wrappers(page)
     for tag in _TAG.finditer(page):
@@ -131,9 +140,10 @@ def text_pieces(page: str) -> Iterator[tuple[str, str | None]]:
         name = (tag[3] or "").lower()
         if name in _NESTED:
             if tag[2]:
-                if any(name == x for x, _ in open_elements):
+                if names[name]:
                     while open_elements:
                         closed, path = open_elements.pop()
+                        names[closed] -= 1
                         outside = max(outside - 1, 0)
                         if closed == name:
                             break
@@ -141,7 +151,10 @@ def text_pieces(page: str) -> Iterator[tuple[str, str | None]]:
                 label, marks = _names(name, tag[4])
                 named = marks and tag.start() not in stay
                 open_elements.append((name, path))
+                names[name] += 1
                 path = f"{path}/{name}{label}"
+                if len(path) > LONGEST_PATH:
+                    path = str(_hash(path))
                 if outside or ((name in _OUTSIDE or named) and name not in ("html", "body")):
                     outside += 1
                 else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -306,6 +307,15 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+@pytest.mark.parametrize("part", ["<b", "<script", "<!", "<b '", '<b "', "<b x='", "<div>", "<div class=a><ul>", "<!-", "</ul>", "<div></ul>", "&", "<a b"])
+def test_a_megabyte_of_broken_markup_takes_seconds(part):
+    # made-up page
+    page = f"<p>{STORY}</p>" + part * (1_000_000 // len(part))
+    begin = time.monotonic()
+    assert page_text.main_text(page, ()).startswith(STORY)
+    assert time.monotonic() - begin < 10
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="elementor-widget-wrap"', 'form action="/"'])
 def test_elements_around_the_main_text_stay(wrapper):
     # made-up page
