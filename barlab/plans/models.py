@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barlab.models import boosting, scaling
 from barlab.models import training as TR
+from barlab.models.joint import fit_joint_network
 from barlab.operators.bars import latest_rows
 from barlab.plans.features import (
     TREND_FEATURES,
@@ -90,6 +91,12 @@ def run_fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.test_predictions(TR.fit_network(ds, FEATURES, NETWORK), ds)
 
 
+def run_train_joint_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row forecasts of the same network, trained with the gradients of all rows at every update."""
+    ds = _dataset(spark, data_dir)
+    return TR.test_predictions(fit_joint_network(ds.where("split = 'train'"), FEATURES), ds)
+
+
 def run_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test MSE after every network epoch and every boosting round."""
     ds = _dataset(spark, data_dir)

@@ -1,17 +1,16 @@
-"""Incremental trend features from a stream of closed weekly bars.
+"""Incremental features from a stream of closed weekly bars.
 
-``applyInPandasWithState`` keeps each symbol's weekly bar history as state (one row per week
-of the span, so bounded by the span) and, for every new closed bar, emits only the new
-feature rows instead of rebuilding the table. Bars at or before the last one seen are
+``applyInPandasWithState`` keeps for each symbol its last few bars and the running values of
+its indicators (see ``running.py``), and emits one feature row for every new closed bar. Neither
+the state nor the work for a bar grows with the history. Bars at or before the last one seen are
 rejected, so a replayed file never duplicates a row. VWAP comes from the closed 15-minute
 bars table and is attached per micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,98 +20,46 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barlab.functions import week_start
 from barlab.operators import bars as B
-from barlab.operators.indicators import recursive
+from barlab.operators.indicators import TREND_INDICATORS, indicator_columns
 from barlab.schemas import BARS
 from barlab.session import ship_package
 from barlab.streaming.bars import batch_folder
+from barlab.streaming.running import RunningIndicators
 
-TREND_COLUMNS = ["sma", "ema", "macd", "macd_signal", "macd_hist", "aroon_up", "aroon_down",
-                 "bb_lower", "bb_middle", "bb_upper", "ad", "obv"]
 BAR_FIELDS = ["open", "high", "low", "close", "volume", "dividend"]
 
-OUTPUT_SCHEMA = T.StructType(
-    [T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampNTZType())]
-    + [T.StructField(c, T.LongType() if c == "volume" else T.DoubleType()) for c in BAR_FIELDS]
-    + [T.StructField(c, T.DoubleType()) for c in TREND_COLUMNS]
-)
-
-FEATURE_COLUMNS = ["symbol", "ts", *BAR_FIELDS, "sma", "ema", "vwap", *TREND_COLUMNS[2:]]
-
-FEATURE_TABLE_SCHEMA = T.StructType([
-    OUTPUT_SCHEMA[c] if c != "vwap" else T.StructField("vwap", T.DoubleType())
-    for c in FEATURE_COLUMNS
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("ts", T.ArrayType(T.LongType())),
-    *[T.StructField(c, T.ArrayType(T.DoubleType())) for c in BAR_FIELDS],
-])
-
-
-def _aroon(high: np.ndarray, low: np.ndarray, n: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(len(high), np.nan)
-    down = np.full(len(high), np.nan)
-    for r in range(n, len(high)):
-        hi = high[r - n:r + 1]
-        lo = low[r - n:r + 1]
-        j_hi = n - int(np.flatnonzero(hi == hi.max())[-1])
-        j_lo = n - int(np.flatnonzero(lo == lo.min())[-1])
-        up[r] = 100.0 * (n - j_hi) / n
-        down[r] = 100.0 * (n - j_lo) / n
-    return up, down
-
-
-def trend_values(h: pd.DataFrame, n: int = 10) -> dict[str, np.ndarray]:
-    """The trend indicators (but VWAP) over a symbol's bars in time order."""
-    x = h["open"].to_numpy(dtype="float64")
-    high, low, close = (h[c].to_numpy(dtype="float64") for c in ("high", "low", "close"))
-    vol = h["volume"].to_numpy(dtype="float64")
-    roll = pd.Series(x).rolling(n)
-    mid = roll.mean().to_numpy()
-    sd = roll.std(ddof=0).to_numpy()
-    line, sig, hist = recursive.macd(x)
-    up, down = _aroon(high, low, n)
-    prev_close = np.concatenate([[np.nan], close[:-1]])
-    step = np.where(np.isnan(prev_close), vol, np.sign(close - prev_close) * vol)
-    return {
-        "sma": mid, "ema": recursive.ema(x, n), "macd": line, "macd_signal": sig,
-        "macd_hist": hist, "aroon_up": up, "aroon_down": down,
-        "bb_lower": mid - 2.0 * sd, "bb_middle": mid, "bb_upper": mid + 2.0 * sd,
-        "ad": recursive.ad_line(high, low, close, vol), "obv": np.cumsum(step),
-    }
-
-
-def _extend(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (symbol,) = key
-    if state.exists:
-        s = state.get
-        hist = pd.DataFrame({"ts": list(s[0]), **{c: list(v) for c, v in zip(BAR_FIELDS, s[1:])}})
-    else:
-        hist = pd.DataFrame({"ts": pd.Series([], dtype="int64"),
-                             **{c: pd.Series([], dtype="float64") for c in BAR_FIELDS}})
-    new = pd.concat(list(batches), ignore_index=True)
-    new["ts"] = pd.to_datetime(new["ts"]).astype("datetime64[us]").astype("int64")
-    last = int(hist["ts"].max()) if len(hist) else None
-    new = new.sort_values("ts").drop_duplicates("ts")
-    if last is not None:
-        new = new[new["ts"] > last]
-    if new.empty:
-        return
-    all_rows = pd.concat([hist, new[["ts", *BAR_FIELDS]]], ignore_index=True)
-    values = trend_values(all_rows)
-    k = len(new)
-    out = pd.DataFrame({
-        "symbol": symbol,
-        "ts": pd.to_datetime(new["ts"].to_numpy(), unit="us"),
-        **{c: new[c].to_numpy() for c in BAR_FIELDS},
-        **{c: v[-k:] for c, v in values.items()},
-    })
-    out["volume"] = out["volume"].astype("int64")
-    state.update((
-        [int(v) for v in all_rows["ts"]],
-        *[[float(v) for v in all_rows[c]] for c in BAR_FIELDS],
-    ))
-    yield out
+STATE_SCHEMA = "last timestamp_ntz, bars array<double>, running array<double>"
+
+
+def feature_schema(names: Sequence[str] = TREND_INDICATORS) -> T.StructType:
+    """Columns of the streamed feature table: those of the batch table but ``adjusted_close``,
+    which later dividends restate."""
+    fields = [T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampNTZType())]
+    fields += [T.StructField(c, T.LongType() if c == "volume" else T.DoubleType()) for c in BAR_FIELDS]
+    return T.StructType(fields + [T.StructField(c, T.DoubleType()) for c in indicator_columns(names)])
+
+
+FEATURE_TABLE_SCHEMA = feature_schema()
+FEATURE_COLUMNS = FEATURE_TABLE_SCHEMA.names
+
+
+def extend(names: Sequence[str]) -> Callable:
+    """The stateful step of one symbol: a row of the named indicators for each new bar."""
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        last, bars, running = state.get if state.exists else (None, [], [])
+        indicators = RunningIndicators(names, bars, running)
+        new = pd.concat(list(batches), ignore_index=True).sort_values("ts").drop_duplicates("ts")
+        if last is not None:
+            new = new[new["ts"] > last]
+        if new.empty:
+            return
+        values = [indicators.add(bar) for bar in new[BAR_FIELDS[:5]].to_numpy(dtype="float64")]
+        found = pd.DataFrame(values, columns=indicator_columns(names), index=new.index)
+        state.update((new["ts"].iloc[-1].to_pydatetime(), indicators.bars, indicators.running))
+        yield pd.concat([new[["symbol", "ts", *BAR_FIELDS]], found], axis=1)
+
+    return step
 
 
 def read_bar_stream(spark: SparkSession, bars_table: str) -> DataFrame:
@@ -129,19 +76,26 @@ def attach_vwap(features: DataFrame, intraday: DataFrame) -> DataFrame:
 
 
 def start_features(spark: SparkSession, bars_table: str, intraday_table: str, table: str,
-                   checkpoint: str) -> StreamingQuery:
-    """Extend the feature table by one row per new closed weekly bar; stops when caught up."""
+                   checkpoint: str, names: Sequence[str] = TREND_INDICATORS) -> StreamingQuery:
+    """Extend the feature table by one row per new closed weekly bar; stops when caught up.
+
+    ``names`` are VWAP and any indicators in ``running.STEPS``; a checkpoint keeps to its names.
+    """
     ship_package(spark)
+    names = [name.upper() for name in names]
+    stepwise = [name for name in names if name != "VWAP"]
+    RunningIndicators(stepwise)  # refuses unknown names before the stream starts
     rows = (read_bar_stream(spark, bars_table)
             .select("symbol", "ts", *BAR_FIELDS)
             .groupBy("symbol")
-            .applyInPandasWithState(_extend, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+            .applyInPandasWithState(extend(stepwise), feature_schema(stepwise), STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        intraday = spark.read.parquet(f"{intraday_table}/batch-*")
-        with_vwap = attach_vwap(batch, intraday)
-        with_vwap.select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(batch_folder(table, batch_id))
+        if "VWAP" in names:
+            batch = attach_vwap(batch, spark.read.parquet(f"{intraday_table}/batch-*"))
+        batch = batch.select(*feature_schema(names).names)
+        batch.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
     return (rows.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barlab.models import network, scaling
 from barlab.models import training as TR
+from barlab.models.joint import JointSettings, fit_joint_network
 from barlab.operators.metrics import regression_error
 from barlab.plans import models as M
 
@@ -56,7 +57,7 @@ def test_network_gradients_match_finite_differences():
     params = network.init_params(3, [4, 2], seed=1)
     x = rng.normal(size=(5, 3))
     y = rng.normal(size=5)
-    grads = network._gradients(params, x, y)
+    grads = network.gradients(params, x, y)
 
     def loss(ps):
         return float(np.mean((network.predict(ps, x) - y) ** 2))
@@ -157,3 +158,30 @@ def test_feature_importance_shares_sum_to_one(spark):
     assert min(r.rank for r in imp) == 1 and {r.feature for r in imp} == set(COLS)
     top = min(imp, key=lambda r: r.rank)
     assert top.feature == "a"
+
+
+def test_joint_training_is_the_same_for_any_number_of_tasks(spark):
+    # made-up rows
+    rows = spark.range(300).selectExpr("id", "double(hash(id) % 100) AS a", "double(hash(id, 1) % 100) AS b")
+    rows = rows.withColumn("label", F.col("a") * 3 - F.col("b") + 50).cache()
+    settings = JointSettings(hidden=(8, 4), epochs=60, block_rows=50, learning_rate=0.02)
+    models = [fit_joint_network(rows.repartition(tasks), ["a", "b"], settings) for tasks in (1, 5)]
+    one, five = (m.stages[-1].getOrDefault("weights") for m in models)
+    assert one == pytest.approx(five, rel=1e-6, abs=1e-9)
+    history = [loss for _, loss, _ in models[0].stages[-1].history()]
+    assert history[-1] < 0.05 * history[0]
+
+
+def test_joint_update_is_one_step_on_all_rows(spark):
+    # made-up rows
+    data = [(float(k % 7), float(k * k % 11), float(k % 5)) for k in range(40)]
+    frame = spark.createDataFrame(data, "a double, b double, label double")
+    settings = JointSettings(hidden=(4,), epochs=1, updates=1, block_rows=9)
+    model = fit_joint_network(frame, ["a", "b"], settings)
+    x, y = np.array(data)[:, :2], np.array(data)[:, 2]
+    x, y = (x - x.mean(axis=0)) / x.std(axis=0), (y - y.mean()) / y.std()
+    params = network.init_params(2, (4,), settings.seed)
+    weights = np.array(network.flatten(params))
+    gradient = np.concatenate([g.ravel() for g in network.gradients(params, x, y)])
+    network.rmsprop(weights, np.zeros(len(weights)), gradient, settings.learning_rate)
+    assert model.stages[-1].getOrDefault("weights") == pytest.approx(weights.tolist(), abs=1e-5)
