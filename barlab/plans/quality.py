@@ -7,13 +7,13 @@ joined with the listing master.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.functions import normalize_symbol, week_start_date
-from barlab.plans.bars import WEEKLY_BARS_CTE, load_weekly_bars
+from barlab.functions import normalize_symbol, week_start, week_start_date
+from barlab.plans.bars import CLEAN_TRADES_CTE, WEEKLY_BARS_CTE, load_weekly_bars
 from barlab.sources.tables import read_table
-from barlab.sources.trades import LATE_AFTER
+from barlab.sources.trades import LATE_AFTER, bar_trades
 
 REASONS = ["null price", "non-positive price", "null size", "non-positive size"]
 
@@ -145,3 +145,43 @@ covered AS (
 )
 SELECT c.*, listed_weeks - coalesce(weeks_covered, 0) AS missing_weeks
 FROM covered c LEFT JOIN inside USING (symbol)"""
+
+
+def restated_weekly_bars(trades: DataFrame) -> DataFrame:
+    """Weekly bars that trades received late changed, beside the bar known on the week's Saturday, 00:00.
+
+    A trade is late if its first valid delivery came at that time or after. Known values are NULL if no
+    trade of the week was known. Both bars come from one pass over the trades.
+    """
+    clean = bar_trades(trades).withColumn("week", week_start("ts"))
+    known = F.col("received_at") < F.col("week") + F.expr("INTERVAL 5 DAYS")
+    traded = F.struct("ts", "seq", "price")
+
+    def bar(prefix: str, kept: Column) -> list[Column]:
+        return [F.min(F.when(kept, traded))["price"].alias(f"{prefix}open"), F.max(F.when(kept, F.col("price"))).alias(f"{prefix}high"),
+                F.min(F.when(kept, F.col("price"))).alias(f"{prefix}low"), F.max(F.when(kept, traded))["price"].alias(f"{prefix}close"),
+                F.sum(F.when(kept, F.col("size"))).alias(f"{prefix}volume")]
+
+    found = clean.groupBy("symbol", F.col("week").alias("ts")).agg(
+        F.count_if(~known).alias("late_trades"), *bar("", F.lit(True)), *bar("known_", known))
+    return found.where(F.col("late_trades") > 0)
+
+
+def run_restated_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars that changed after the weekend's scoring had used them, and how."""
+    return restated_weekly_bars(read_table(spark, data_dir, "trades"))
+
+
+RESTATED_WEEKLY_BARS_SQL = "WITH" + CLEAN_TRADES_CTE + """,
+dated AS (
+    SELECT *, CAST(date_trunc('week', ts) AS TIMESTAMP) AS week,
+           received_at < date_trunc('week', ts) + INTERVAL 5 DAY AS known
+    FROM clean
+)
+SELECT symbol, week AS ts, count(*) FILTER (NOT known) AS late_trades,
+       first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume,
+       first(price ORDER BY ts, seq) FILTER (known) AS known_open, max(price) FILTER (known) AS known_high,
+       min(price) FILTER (known) AS known_low, last(price ORDER BY ts, seq) FILTER (known) AS known_close,
+       CAST(sum(size) FILTER (known) AS BIGINT) AS known_volume
+FROM dated GROUP BY symbol, week HAVING count(*) FILTER (NOT known) > 0"""
