@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 import oracle
 from barlab.operators.indicators import add_indicators
+from barlab.operators.labels import shift_label
+from barlab.plans import bars as PB
 from barlab.plans import features as PF
 from barlab.plans import models as PM
 from frames import column, series_bars
@@ -65,3 +67,25 @@ def test_full_feature_table_has_sixty_features(spark, small_dir):
     assert len(table.columns) == 2 + 53 + 1
     full = PF.load_feature_table(spark, small_dir)
     assert len(full.columns) == 2 + 60 + 1
+
+
+def test_training_dataset_holds_the_values_of_its_parts(spark, small_dir, tmp_path):
+    dataset = PF.build_training_dataset(spark, small_dir, str(tmp_path))
+    rows = {(r.symbol, r.ts): r for r in dataset.collect()}
+    trend = {(r.symbol, r.ts): r for r in PF.run_attach_labels(spark, small_dir).collect()}
+    assert rows and len(rows) == dataset.count()
+    for key, row in rows.items():
+        assert [row[c] for c in (*PF.TREND_FEATURES, "label")] == [pytest.approx(trend[key][c]) for c in (*PF.TREND_FEATURES, "label")]
+        assert None not in tuple(row)
+    # complete rows begin with a symbol's 64th bar, the newest has no label, and the oldest 80 percent train
+    for symbol in {s for s, _ in trend}:
+        weeks = sorted(ts for s, ts in trend if s == symbol)[63:-1]
+        split = [rows[symbol, ts].split for ts in weeks]
+        assert split == ["train"] * int(0.8 * len(weeks)) + ["test"] * (len(weeks) - int(0.8 * len(weeks)))
+        assert len(weeks) == sum(s == symbol for s, _ in rows)
+
+
+def test_joined_labels_equal_those_of_the_same_pass(spark, small_dir):
+    features = PB.load_adjusted_bars(spark, small_dir).select("symbol", "ts", "adjusted_close").cache()
+    joined = PF.attach_labels(features, shift_label(features))
+    assert joined.exceptAll(PF.labelled(features)).isEmpty() and joined.count() == features.count()
