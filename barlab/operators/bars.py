@@ -104,9 +104,14 @@ def weekly_bars_with_vwap(clean: DataFrame, actions: DataFrame) -> DataFrame:
     partial aggregate over what the step before left. Weeks and days start on a quarter hour,
     so the weekly prices and volumes are those of the trades themselves.
     """
+    return weekly_from_intraday(intraday_bars(clean), actions)
+
+
+def weekly_from_intraday(intraday: DataFrame, actions: DataFrame) -> DataFrame:
+    """``weekly_bars_with_vwap`` from 15-minute bars."""
     tp = (F.col("high") + F.col("low") + F.col("close")) / 3.0
     daily = (
-        intraday_bars(clean)
+        intraday
         .groupBy("symbol", F.to_date("ts").alias("day"))
         .agg(
             F.min_by("open", "ts").alias("open"),

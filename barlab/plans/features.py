@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barlab.operators import bars as B
 from barlab.operators import labels as L
+from barlab.operators.align import align_asof
 from barlab.operators.indicators import (
     ALL_INDICATORS,
     INDICATOR_COLUMNS,
@@ -17,6 +18,7 @@ from barlab.operators.indicators import (
     add_indicators,
     indicator_columns,
 )
+from barlab.operators.indicators.blocks import add_indicators_in_blocks
 from barlab.operators.projections import WEAK_TREE_FEATURES, drop_weak_features
 from barlab.plans.bars import (
     ADJUSTED_PART,
@@ -33,6 +35,8 @@ from barlab.sources.trades import write_clean_trades
 
 BAR_FEATURES = ["open", "high", "low", "close", "volume", "dividend"]
 
+INTRADAY_FIELDS = ["open", "high", "low", "close", "volume"]
+
 TREND_COLUMNS = BAR_FEATURES + indicator_columns(TREND_INDICATORS)
 TREND_FEATURES = TREND_COLUMNS  # the 19 model inputs of the trend dataset, in order
 
@@ -107,6 +111,45 @@ def run_trend_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*table.columns)
 
 
+def intraday_feature_table(intraday: DataFrame, actions: DataFrame) -> DataFrame:
+    """Trend features of every 15-minute bar, with those of the last closed week beside them.
+
+    The bar's own features count 15-minute bars across days and gaps. Columns that begin with
+    ``weekly_`` are those of the symbol's newest week that had ended when the bar began, however
+    long ago. No row depends on later trades. ``intraday`` is read several times, so pass a stored
+    table.
+    """
+    bars = intraday.select("symbol", "ts", *INTRADAY_FIELDS)
+    names = [name for name in TREND_INDICATORS if name != "VWAP"]
+    features = (add_indicators_in_blocks(bars, names)
+                .join(B.daily_vwap(bars), ["symbol", "ts"]))
+    trend = indicator_columns(TREND_INDICATORS)
+    weekly = feature_table(B.weekly_from_intraday(bars, actions), TREND_INDICATORS).select(
+        "symbol", (F.col("ts") + F.expr("INTERVAL 7 DAYS")).alias("ts"), F.col("ts").alias("weekly_ts"),
+        *[F.col(c).alias(f"weekly_{c}") for c in trend])
+    own = features.select("symbol", "ts", *INTRADAY_FIELDS, *trend)
+    attached = ["weekly_ts", *[f"weekly_{c}" for c in trend]]
+    return align_asof(own, weekly, attached, offset="INTERVAL 0 DAYS", other_ts="_week_end",
+                      inclusive=True).drop("_week_end")
+
+
+def build_intraday_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Whole job: trades -> 15-minute bars -> their features, each stage written.
+
+    The feed is read once, for the bars; weeks are summed up from them.
+    """
+    B.intraday_bars(load_clean_trades(spark, data_dir)).write.parquet(f"{out_dir}/bars")
+    table = intraday_feature_table(spark.read.parquet(f"{out_dir}/bars"),
+                                   read_table(spark, data_dir, "actions"))
+    write_feature_table(table, f"{out_dir}/features")
+    return spark.read.parquet(f"{out_dir}/features").select(*table.columns)
+
+
+def run_intraday_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend features of all 15-minute bars, for forecasts within the week, as written for training."""
+    return build_intraday_feature_table(spark, data_dir, new_run_dir(spark, "intraday_features"))
+
+
 def attach_labels(features: DataFrame, labels: DataFrame,
                   keys: Sequence[str] = ("symbol", "ts")) -> DataFrame:
     """Left equi-join of feature rows with their targets; every feature row is kept."""
@@ -262,3 +305,46 @@ ATTACH_LABELS_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\nSELECT * FROM labell
 DROP_INCOMPLETE_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\nSELECT * FROM complete"
 
 TREND_DATASET_SQL = "WITH RECURSIVE" + TREND_TABLE_CTE + "\nSELECT * FROM dataset"
+
+# The same features over 15-minute bars, then the newest closed week's beside them.
+
+_TREND_VALUES = indicator_columns(TREND_INDICATORS)
+
+INTRADAY_FEATURE_TABLE_SQL = """
+WITH weeks AS (
+    WITH RECURSIVE""" + TREND_TABLE_CTE + """
+    SELECT * FROM trend
+),
+quarters AS (
+    WITH RECURSIVE""" + CLEAN_TRADES_CTE + INTRADAY_PART + DAILY_VWAP_PART + """,
+    numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+               lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS pc
+        FROM intraday
+    )""" + ema_cte("ema10", "numbered", "open", 10, 1) + MACD_CTE + AROON_CTE + """
+    SELECT n.symbol, n.ts, n.open, n.high, n.low, n.close, n.volume,
+           CASE WHEN n.rn >= 10 THEN avg(n.open) OVER f10 END AS sma, e.v AS ema, v.vwap,
+           m.macd, m.macd_signal, m.macd_hist,
+           CASE WHEN n.rn > 10 THEN 100.0 * (10 - (n.rn - p.hi_rn)) / 10 END AS aroon_up,
+           CASE WHEN n.rn > 10 THEN 100.0 * (10 - (n.rn - p.lo_rn)) / 10 END AS aroon_down,
+           CASE WHEN n.rn >= 10 THEN avg(n.open) OVER f10 - 2.0 * stddev_pop(n.open) OVER f10
+                END AS bb_lower,
+           CASE WHEN n.rn >= 10 THEN avg(n.open) OVER f10 END AS bb_middle,
+           CASE WHEN n.rn >= 10 THEN avg(n.open) OVER f10 + 2.0 * stddev_pop(n.open) OVER f10
+                END AS bb_upper,
+           sum(CASE WHEN n.high = n.low THEN 0.0
+                    ELSE n.volume * ((n.close - n.low) - (n.high - n.close)) / (n.high - n.low)
+               END) OVER upto AS ad,
+           sum(CASE WHEN n.pc IS NULL THEN n.volume ELSE sign(n.close - n.pc) * n.volume END)
+               OVER upto::DOUBLE AS obv
+    FROM numbered n
+    LEFT JOIN ema10 e USING (symbol, rn)
+    LEFT JOIN macd m USING (symbol, rn)
+    LEFT JOIN positions p USING (symbol, rn)
+    LEFT JOIN daily_vwap v ON v.symbol = n.symbol AND v.ts = n.ts
+    WINDOW f10 AS (PARTITION BY n.symbol ORDER BY n.ts ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+           upto AS (PARTITION BY n.symbol ORDER BY n.ts
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT q.*, w.ts AS weekly_ts, """ + ", ".join(f"w.{c} AS weekly_{c}" for c in _TREND_VALUES) + """
+FROM quarters q ASOF LEFT JOIN weeks w ON q.symbol = w.symbol AND q.ts >= w.ts + INTERVAL 7 DAY"""

@@ -15,6 +15,7 @@ from frames import column, series_bars
 
 JOBS = [
     (PF.run_trend_feature_table, PF.TREND_FEATURE_TABLE_SQL),
+    (PF.run_intraday_feature_table, PF.INTRADAY_FEATURE_TABLE_SQL),
     (PF.run_attach_labels, PF.ATTACH_LABELS_SQL),
     (PF.run_drop_incomplete, PF.DROP_INCOMPLETE_SQL),
     (PF.run_trend_dataset, PF.TREND_DATASET_SQL),
@@ -51,6 +52,20 @@ def test_trend_table_on_odd_rows(spark, odd_dir):
                           PF.TREND_FEATURE_TABLE_SQL) == []
 
 
+def test_intraday_table_on_odd_rows(spark, odd_dir):
+    assert oracle.compare(PF.run_intraday_feature_table(spark, odd_dir), odd_dir,
+                          PF.INTRADAY_FEATURE_TABLE_SQL) == []
+
+
+def test_later_trades_change_no_intraday_features(spark, small_dir):
+    bars = PB.load_intraday_bars(spark, small_dir).cache()
+    actions = spark.read.parquet(f"{small_dir}/actions.parquet")
+    cut = "ts < '2019-06-05 12:00'"
+    whole = PF.intraday_feature_table(bars, actions).where(cut)
+    early = PF.intraday_feature_table(bars.where(cut), actions)
+    assert oracle.normalized(map(tuple, whole.collect())) == oracle.normalized(map(tuple, early.collect()))
+
+
 def test_dataset_laws(spark, small_dir):
     ds = PF.run_trend_dataset(spark, small_dir)
     assert ds.columns[-2:] == ["label", "split"] and len(ds.columns) == 23
