@@ -5,7 +5,8 @@ capitalised word inside a sentence <name>; the rest stays as lower-case words wi
 Windows of ``WINDOW`` template words are hashed, and the documents' windows joined with those of the
 benchmark. What stood in the placeholders is then compared: at one place in a document, the same
 value in the question must stand for the same value in the document, or the match is dropped. A
-document contains a question if its consistent windows cover ``COVERAGE`` of the question's.
+document contains a question if consistent windows near each other cover ``COVERAGE`` of the question's.
+Fragments of a question that are strewn over a document don't add up.
 
 A capitalised word that begins a sentence may be a name or not, so its windows are looked up in both
 readings. Questions that are nearly all placeholders, such as sums, are looked up by their literal words.
@@ -206,7 +207,8 @@ def find_benchmark_items(
         F.col("named").alias("item_named"),
         F.col("slots").alias("item_slots"),
     )
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
+    sizes = items.groupBy("item_id").agg(
+        F.count_distinct("window").alias("n_windows"), (F.max("item_position") + WINDOW).alias("n_words"))
     bits = _bit_table(items)
     found = _template_windows(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), bits)
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["slots"] != 0)
@@ -223,14 +225,20 @@ def find_benchmark_items(
         .groupBy("id", "item_id", (F.col("position") - F.col("item_position")).alias("place"))
         .agg(F.coalesce(match(F.lit(True)), match(~F.col("named") & ~F.col("item_named"))).alias("match"))
     )
+    # Where words were put in or left out, the places of one copy differ by their number. Each place counts in
+    # two stretches that overlap by half, so places up to an item's length apart share at least one.
+    stretch = F.floor(F.col("place") / F.col("n_words"))
     return (
         places.where("match is not null")
-        .select("id", "item_id", "match.*")
+        .select("id", "item_id", "place", "match.*")
         .withColumn("changed", F.exists("pairs", lambda x: x["slots"] != x["item_slots"]))
-        .groupBy("id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("n_found"), F.every("changed").alias("changed"))
         .join(sizes, "item_id")
+        .withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+        .groupBy("id", "item_id", "stretch", "n_windows")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("n_found"), F.every("changed").alias("changed"))
         .where(F.col("n_found") >= coverage * F.col("n_windows"))
+        .groupBy("id", "item_id", "n_windows")
+        .agg(F.max("n_found").alias("n_found"), F.every("changed").alias("changed"))
         .select(F.col("id").alias("doc_id"), "item_id", (F.col("n_found") / F.col("n_windows")).alias("coverage"), "changed")
     )
 

@@ -46,13 +46,20 @@ def _size(text: str):
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, epochs: float = 1.0, seed: int = 0) -> DataFrame:
+    """The columns of ``documents`` beside those of ``repeat_documents``; columns named ``replica`` or
+    ``shuffle_key`` are replaced."""
+    rows = repeat_documents(documents.drop("replica", "shuffle_key"), weights, epochs, seed)
+    return rows.select("row.*", "replica", "shuffle_key")
+
+
+def repeat_documents(documents: DataFrame, weights: DataFrame, epochs: float = 1.0, seed: int = 0) -> DataFrame:
     """Repeat and drop documents so that sources have the shares given by ``weights``, in shuffled order.
 
     ``weights`` has ``source`` (each once, null for documents without one) and ``weight``, which need
     not sum to 1. The result has about ``epochs`` times the bytes of ``documents``; sources without a
-    positive weight are left out. Returns the columns of ``documents``, ``replica`` (from 1) and
-    ``shuffle_key``, the order within each partition; columns of these names are replaced. Documents
-    that share an id are repeated equally often.
+    positive weight are left out. Returns each document as the struct ``row``, with ``replica`` (from 1)
+    and ``shuffle_key``, the order within each partition. Documents that share an id are repeated
+    equally often.
     """
     held = documents.groupBy("source").agg(F.sum(_size("text")).alias("bytes"))
     rates = held.join(
@@ -66,11 +73,11 @@ def mix_sources(documents: DataFrame, weights: DataFrame, epochs: float = 1.0, s
 
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row.doc_id")), 11) / float(1 << 53)
     copies = F.size(F.filter("upto", lambda p: p <= chance))
-    rows = documents.drop("replica", "shuffle_key").select(F.struct("*").alias("row"))
+    rows = documents.select(F.struct("*").alias("row"))
     rows = rows.join(small_side(rates), F.col("row.source").eqNullSafe(F.col("of"))).select("row", copies.alias("copies"))
     rows = rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("replica"))
     key = F.xxhash64(F.lit(seed + 1), F.col("row.doc_id"), F.col("replica"))
-    return rows.select("row.*", "replica", key.alias("shuffle_key")).repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    return rows.withColumn("shuffle_key", key).repartition("shuffle_key").sortWithinPartitions("shuffle_key")
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,6 +189,18 @@ def test_benchmark_names_that_begin_sentences_and_sums(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 2, False), (4, 1, False)}
 
 
+def test_only_fragments_near_each_other_add_up_to_an_item(spark):
+    # made-up question and documents; the fragments overlap, so together they hold all of its windows
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    words = QUESTION.split()
+    fragments = [" ".join(words[i : i + 8]) for i in range(0, len(words), 4)]
+    filler = " ".join(f"other{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
+    half = len(words) // 2
+    rows = [(1, f" {filler} ".join(fragments)), (2, " ".join([filler, *words[:half], "well", "then", *words[half:], filler]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in decontaminate.find_benchmark_items(docs, benchmark, coverage=0.6).collect()] == [2]
+
+
 def test_benchmark_passages_in_documents(spark, small_dir, documents):
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet")
     plain = lambda t: " ".join(re.sub(r"[^\w\s]", "", t.lower()).split())

@@ -29,3 +29,15 @@ def test_stages_on_rows_with_nulls_repeats_and_other_columns(spark):
     assert corpus_pipeline.mix_by_source(spark, kept, "").columns == docs.columns
     assert corpus_pipeline.assign_shards(spark, kept, "").count() == 4
     assert corpus_pipeline.keep_texts_in_a_language(spark, docs.limit(0), "").count() == 0
+
+
+def test_documents_keep_columns_named_like_those_of_the_stages(spark):
+    # made-up rows; those with one id differ
+    rows = [(i, f"text of number {i}", "en", "a", f"r{i}", i) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, replica string, shuffle_key int")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert mixed and all(r.replica == f"r{r.doc_id}" and r.shuffle_key == r.doc_id for r in mixed)
+    other = docs.limit(1).selectExpr("doc_id", "'another text' AS text", "lang", "source", "replica", "shuffle_key")
+    for both in (docs.union(other), other.union(docs)):
+        kept = corpus_pipeline.keep_one_of_each_group(spark, both, "").where("doc_id = 0").collect()
+        assert [r.text for r in kept] == ["another text"]
