@@ -13,7 +13,7 @@ from barlab.llm.decontaminate import find_benchmark_items
 from barlab.llm.graph import small_side, stored
 from barlab.llm.kd_shards import shard_by_metadata
 from barlab.llm.language_id import UNKNOWN, label_languages, train
-from barlab.llm.mix_sources import mix_sources, tempered_weights
+from barlab.llm.mix_sources import repeat_documents, tempered_weights
 from barlab.llm.ngram_join import similar_documents
 
 SHARDS = 40
@@ -36,7 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Of documents linked by a Jaccard similarity of 0.8 over five-word shingles, keep the one with the least id.
 
     Documents without words or without an id are linked with nothing and stay. Of rows that share an
-    id, one stays.
+    id, the one whose columns come first as JSON text stays.
     """
     groups = stored(similar_documents(docs, percent=80, size=5), "groups")
     copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
@@ -44,7 +44,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    row = F.struct(*docs.columns)
+    once = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+            .agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
@@ -57,7 +59,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One epoch with small sources lifted; documents are repeated or left out by chance, in shuffled order."""
-    return mix_sources(docs, tempered_weights(docs)).select(docs.columns)
+    return repeat_documents(docs, tempered_weights(docs)).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
