@@ -128,6 +128,15 @@ def test_rerun_on_the_same_checkpoint_changes_nothing(spark, tmp_path):
     assert first == again and len(first) > 0
 
 
+def test_trades_of_a_long_feed_are_not_held_as_streaming_state(spark, tmp_path):
+    _land(_trades(spark, weeks=6), str(tmp_path / "in"), START, START + dt.timedelta(weeks=6))
+    landing, table, ckpt = str(tmp_path / "in/*"), str(tmp_path / "bars"), str(tmp_path / "ck")
+    query = SB.start_intraday_bars(spark, landing, table, ckpt)
+    query.awaitTermination()
+    assert SB.read_table(spark, table).count() > 0
+    assert not query.lastProgress["stateOperators"]
+
+
 def test_stream_scoring_publishes_each_complete_row_once(spark, tmp_path):
     from barlab.models import training as TR
     from barlab.streaming import score as SS
