@@ -116,6 +116,23 @@ def test_ledger_takes_a_forecast_when_its_week_closes_later(spark, tmp_path):
         assert SL.read_ledger(spark, str(tmp_path / "ledger")).count() == n
 
 
+def test_ledger_folders_do_not_grow_with_the_number_of_symbols(spark, tmp_path):
+    week, made = dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 6)
+    symbols = [f"S{k}" for k in range(300)]
+    table, ledger = str(tmp_path / "bars"), tmp_path / "ledger"
+    spark.createDataFrame([(s, week, 51.0) for s in symbols], "symbol string, ts timestamp_ntz, close double").write.parquet(
+        f"{table}/batch-1")
+    landing = str(tmp_path / "fin")
+    for n, some in enumerate((symbols[:200], symbols[200:])):
+        spark.createDataFrame([(1000 * n + k, s, "random_forest", made, week.date(), 50.0) for k, s in enumerate(some)],
+                              FORECASTS).write.parquet(f"{landing}/{n}")
+        SL.start_error_ledger(spark, f"{landing}/*", table, str(tmp_path / "valid"), str(ledger),
+                              str(tmp_path / "ck")).awaitTermination()
+    rows = SL.read_ledger(spark, str(ledger)).collect()
+    assert sorted(r.symbol for r in rows) == sorted(symbols) and {r.error for r in rows} == {-1.0}
+    assert len(list(ledger.glob("*=*"))) <= SL.PARTS
+
+
 def test_rerun_on_the_same_checkpoint_changes_nothing(spark, tmp_path):
     trades = _trades(spark, weeks=6, seed=8)
     actions = spark.createDataFrame([], ACTIONS)
