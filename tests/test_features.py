@@ -64,6 +64,7 @@ def test_later_trades_change_no_intraday_features(spark, small_dir):
     whole = PF.intraday_feature_table(bars, actions).where(cut)
     early = PF.intraday_feature_table(bars.where(cut), actions)
     assert oracle.normalized(map(tuple, whole.collect())) == oracle.normalized(map(tuple, early.collect()))
+    bars.unpersist()  # plans of later tests would show the cached bars
 
 
 def test_dataset_laws(spark, small_dir):
