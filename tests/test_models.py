@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from barlab.models import network, scaling
+from barlab.models import mlp, network, scaling
 from barlab.models import training as TR
 from barlab.models.joint import JointSettings, fit_joint_network
 from barlab.operators.metrics import regression_error
@@ -185,3 +185,29 @@ def test_joint_update_is_one_step_on_all_rows(spark):
     gradient = np.concatenate([g.ravel() for g in network.gradients(params, x, y)])
     network.rmsprop(weights, np.zeros(len(weights)), gradient, settings.learning_rate)
     assert model.stages[-1].getOrDefault("weights") == pytest.approx(weights.tolist(), abs=1e-5)
+
+
+def test_networks_side_by_side_learn_as_each_alone():
+    rng = np.random.default_rng(4)
+    like = network.shapes(3, (5, 4))
+    start = np.array(network.flatten(network.init_params(3, (5, 4), seed=2)))
+    rows = [(rng.normal(size=(n, 3)), rng.normal(size=n)) for n in (21, 40, 0, 33)]
+    weights, mean_sq = np.tile(start, (4, 1)), np.zeros((4, len(start)))
+    network.train_epoch(weights, mean_sq, like, rows, 8, [np.random.default_rng(k) for k in range(4)])
+    for k, (x, y) in enumerate(rows):
+        alone, squares, order = start.copy(), np.zeros(len(start)), np.random.default_rng(k).permutation(len(y))
+        for at in range(0, len(y), 8):
+            part = order[at:at + 8]
+            grads = network.gradients(network.unflatten(alone, like), x[part], y[part])
+            network.rmsprop(alone, squares, np.concatenate([g.ravel() for g in grads]), 0.001)
+        assert weights[k] == pytest.approx(alone, abs=1e-12)
+
+
+def test_one_task_trains_several_blocks_of_rows(spark, monkeypatch):
+    added = []
+    monkeypatch.setattr(mlp, "add_up", lambda sums, tasks, add=mlp.add_up: added.append(tasks) or add(sums, tasks))
+    ds = _learnable(spark, n=400)
+    model = TR.fit_network(ds, COLS, TR.NetworkSettings(hidden=(8,), epochs=2, rows_per_task=40))
+    assert added == [2, 2, 2]
+    test_mse = regression_error(TR.test_predictions(model, ds)).first().mse
+    assert TR.network_history(model)[-1][2] == pytest.approx(test_mse, rel=1e-9)
