@@ -211,3 +211,9 @@ def test_one_task_trains_several_blocks_of_rows(spark, monkeypatch):
     assert added == [2, 2, 2]
     test_mse = regression_error(TR.test_predictions(model, ds)).first().mse
     assert TR.network_history(model)[-1][2] == pytest.approx(test_mse, rel=1e-9)
+
+
+def test_tree_training_gets_larger_partitions_rather_than_ever_more(spark):
+    rows = spark.range(1000).selectExpr("string(id % 7) AS symbol", "id AS ts")
+    assert [TR.in_fixed_order(rows, size).rdd.getNumPartitions() for size in (4096, 100, 2)] == [1, 10, TR.TREE_PARTITIONS]
+    assert TR.in_fixed_order(rows, 2).count() == 1000
