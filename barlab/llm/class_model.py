@@ -15,7 +15,7 @@ Counts cover the whole training text.
 Texts are read twice, to count words and to encode them. The most frequent words become numbers, whose
 classes every task knows. Those of all other words stay in a Spark table keyed by word, however long it
 gets: each of their occurrences is joined with it, along with the classes beside it. Only tables of
-classes by classes, and of frequent words by classes, reach Spark's driver.
+classes by classes, and of the core vocabulary by classes, reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -115,8 +115,8 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def _sum_over(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, np.ndarray], None]) -> np.ndarray:
-    """The array to which ``add`` adds what it counts in the tokens of a few texts at a time.
+def _strips(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, np.ndarray], None], strip: int = _STRIP) -> DataFrame:
+    """The array to which ``add`` adds what it counts in the tokens of a few texts at a time, in strips.
 
     Each task has one such array, and passes it on in strips that are added up in many places.
     """
@@ -126,9 +126,9 @@ def _sum_over(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarra
         for batch in batches:
             for at in range(0, len(batch), 512):
                 add(_joined(batch.column(0)[at : at + 512])[0], counts)
-        for at in range(0, counts.size, _STRIP):
-            strip = counts.reshape(-1)[at : at + _STRIP].tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([strip])], names=["at", "sums"])
+        for at in range(0, counts.size, strip):
+            sums = counts.reshape(-1)[at : at + strip].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([sums])], names=["at", "sums"])
 
     def whole(table: pa.Table) -> pa.Table:
         total = np.zeros(len(table.column("sums")[0].as_py()) // 8, dtype=np.int64)
@@ -139,25 +139,29 @@ def _sum_over(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarra
     texts = texts.select("numbers")
     files = texts.rdd.getNumPartitions()
     texts = texts.coalesce(max(texts.sparkSession.sparkContext.defaultParallelism, files // _SPLITS))
-    found = texts.mapInArrow(partial, "at long, sums binary").groupBy("at").applyInArrow(whole, "at long, sums binary").collect()
+    return texts.mapInArrow(partial, "at long, sums binary").groupBy("at").applyInArrow(whole, "at long, sums binary")
+
+
+def _sum_over(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """The whole array of ``_strips``, for shapes that Spark's driver can hold."""
     total = np.zeros(int(np.prod(shape)), dtype=np.int64)
-    for at, sums in found:
+    for at, sums in _strips(texts, shape, add).collect():
         total[at : at + _STRIP] = np.frombuffer(sums, dtype=np.int64)
     return total.reshape(shape)
 
 
-def _neighbours(texts: DataFrame, classes: np.ndarray, words: int) -> np.ndarray:
-    """How often each of the first ``words`` words follows (0) and precedes (1) each class."""
+def _count_neighbours(classes: np.ndarray, words: int) -> Callable[[np.ndarray, np.ndarray], None]:
+    """Counts for ``[word, side, class]`` how often each of the first ``words`` words follows (0) and precedes (1) each class."""
     n = CLASSES + 2
 
     def add(tokens: np.ndarray, counts: np.ndarray) -> None:
         of = classes[tokens]
-        for side, word, beside in ((counts[0], tokens[1:], of[:-1]), (counts[1], tokens[:-1], of[1:])):
+        for side, word, beside in ((0, tokens[1:], of[:-1]), (1, tokens[:-1], of[1:])):
             use = (word >= 0) & (word < words)
-            pairs, times = np.unique(word[use] * n + beside[use], return_counts=True)
-            side.reshape(-1)[pairs] += times
+            places, times = np.unique((2 * word[use] + side) * n + beside[use], return_counts=True)
+            counts.reshape(-1)[places] += times
 
-    return _sum_over(texts, (2, words, n), add)
+    return add
 
 
 def _best_classes(after: np.ndarray, before: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -175,13 +179,50 @@ def _best_classes(after: np.ndarray, before: np.ndarray, steps: np.ndarray) -> n
     return np.argmax(after @ information(steps[0]).T + before @ information(steps[1]).T, axis=1)
 
 
-def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _add_steps(steps: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> None:
+    """Add the neighbours of words, ``counts[word, side]``, to those of their classes."""
+    for side in (0, 1):
+        np.add.at(steps[side], classes, counts[:, side])
+
+
+def exchange(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The best class of every word, the others' classes being as they are."""
+    steps = np.zeros((2, CLASSES + 2, CLASSES + 2))
+    _add_steps(steps, counts, classes)
+    return _best_classes(counts[:, 0], counts[:, 1], steps)
+
+
+def exchange_in_tasks(texts: DataFrame, classes: np.ndarray, words: int) -> np.ndarray:
+    """As ``exchange`` for the first ``words`` words, whose neighbours are counted and stay on the executors."""
     n = CLASSES + 2
+    width = 2 * n
+    strips = _strips(texts, (words, 2, n), _count_neighbours(classes, words), _STRIP // width * width)
+    strips = stored(strips, "neighbours")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for at, sums in zip(*batch.columns, strict=True):
+                yield at.as_py() // width, np.frombuffer(sums.as_py(), dtype=np.int64).reshape(-1, 2, n)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = np.zeros((2, n, n))
+        for first, counts in read(batches):
+            _add_steps(steps, counts, classes[first : first + len(counts)])
+        yield pa.RecordBatch.from_arrays([pa.array([steps.tobytes()])], names=["steps"])
+
     steps = np.zeros((2, n, n))
-    np.add.at(steps[0], classes, after)
-    np.add.at(steps[1], classes, before)
-    return _best_classes(after, before, steps)
+    for (part,) in strips.mapInArrow(add_up, "steps binary").collect():
+        steps += np.frombuffer(part).reshape(steps.shape)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, counts in read(batches):
+            best = _best_classes(counts[:, 0], counts[:, 1], steps).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([best.tobytes()])], names=["first", "best"])
+
+    best = np.zeros(words, dtype=np.int64)
+    for first, chosen in strips.mapInArrow(choose, "first long, best binary").collect():
+        best[first : first + len(chosen)] = np.frombuffer(chosen, dtype=np.uint8)
+    return best
 
 
 def cluster_words(texts: DataFrame, words: int) -> np.ndarray:
@@ -191,12 +232,11 @@ def cluster_words(texts: DataFrame, words: int) -> np.ndarray:
     classes[: min(CLASSES, words)] = np.arange(min(CLASSES, words))
     core = min(CORE, words)
     for turn in range(ROUNDS if words else 0):
-        best = exchange(*_neighbours(texts, classes, core), classes[:core])
+        best = exchange(_sum_over(texts, (core, 2, CLASSES + 2), _count_neighbours(classes, core)), classes[:core])
         moves = (np.arange(core) % 2 == turn % 2) | (classes[:core] == CLASSES)
         classes[:core][moves] = best[moves]
     if words > core:
-        after, before = _neighbours(texts, classes, words)
-        classes[core:words] = exchange(after, before, classes[:words])[core:]
+        classes[core:words] = exchange_in_tasks(texts, classes, words)[core:]
     return classes
 
 

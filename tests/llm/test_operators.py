@@ -290,6 +290,25 @@ def test_words_beyond_the_frequent_ones_have_classes_too(documents, odd_document
     assert odd.count() == len(ODD_ROWS) and odd.where("isnan(score) or score is null").count() == 0
 
 
+def test_tasks_choose_the_classes_that_whole_counts_would(spark):
+    random, words = np.random.default_rng(6), 1200
+    # made-up texts, as numbers of words
+    texts = [random.zipf(1.3, size=60).clip(max=words).astype(np.uint16) - np.uint16(1) for _ in range(300)]
+    frame = spark.createDataFrame([(bytearray(t.tobytes()),) for t in texts], "numbers binary").repartition(3)
+    classes = np.full(class_model.RARE + 2, class_model.CLASSES)
+    classes[-1], classes[:500] = class_model.CLASSES + 1, np.arange(500) % class_model.CLASSES
+    counts = np.zeros((words, 2, class_model.CLASSES + 2), dtype=np.int64)
+    for t in texts:
+        tokens = [-1, *map(int, t), -1]
+        for a, b in zip(tokens[:-1], tokens[1:], strict=True):
+            if b >= 0:
+                counts[b, 0, classes[a]] += 1
+            if a >= 0:
+                counts[a, 1, classes[b]] += 1
+    expected = class_model.exchange(counts, classes[:words])
+    assert class_model.exchange_in_tasks(frame, classes, words).tolist() == expected.tolist()
+
+
 def test_source_mix_meets_its_weights(spark, odd_documents, no_documents):
     documents = spark.range(20_000).selectExpr("id AS doc_id", "'some text' AS text", "IF(id % 10 = 0, 'rare', NULL) AS source", "1 AS replica")
     weights = spark.createDataFrame([("rare", 3.0), (None, 1.0), ("none", 5.0)], "source string, weight double")
