@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from barlab.models import mlp, network, scaling
+from barlab.models import joint, mlp, network, scaling
 from barlab.models import training as TR
 from barlab.models.joint import JointSettings, fit_joint_network
 from barlab.operators.metrics import regression_error
@@ -217,3 +217,13 @@ def test_tree_training_gets_larger_partitions_rather_than_ever_more(spark):
     rows = spark.range(1000).selectExpr("string(id % 7) AS symbol", "id AS ts")
     assert [TR.in_fixed_order(rows, size).rdd.getNumPartitions() for size in (4096, 100, 2)] == [1, 10, TR.TREE_PARTITIONS]
     assert TR.in_fixed_order(rows, 2).count() == 1000
+
+
+def test_joint_updates_send_few_sums_whatever_the_rows(spark, monkeypatch):
+    added = []
+    monkeypatch.setattr(joint, "add_up", lambda sums, tasks, add=joint.add_up: added.append(tasks) or add(sums, tasks))
+    rows = spark.range(600).selectExpr("double(id % 7) AS a", "double(id % 11) AS b", "double(id % 5) AS label")
+    models = [fit_joint_network(rows, ["a", "b"], JointSettings(hidden=(4,), epochs=1, updates=1, block_rows=size)) for size in (3, 600)]
+    assert added == [50, 1]
+    many, one = (m.stages[-1].getOrDefault("weights") for m in models)
+    assert many == pytest.approx(one, abs=1e-5)
