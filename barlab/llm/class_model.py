@@ -337,6 +337,8 @@ def class_model_scores(
     ends = learned.count()
     words = len(vocabulary.words)
     classes = cluster_words(learned, words)
+    # Shuffle files of the steps so far are deleted once the driver has collected its garbage.
+    documents.sparkSession.sparkContext._jvm.System.gc()
 
     n = CLASSES + 2
 
