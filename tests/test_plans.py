@@ -91,3 +91,9 @@ def test_recurrence_pass_reuses_the_window_shuffle(spark, small_dir):
         below.append(line)
     first_op = next(line.strip(" :+-*()0123456789") for line in below)
     assert not first_op.startswith("Exchange")
+
+
+def test_quarter_hours_and_days_are_summed_up_without_moving_partial_bars(spark, small_dir):
+    plan = _plan(PF.load_feature_table(spark, small_dir, PF.TREND_INDICATORS))
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, day#", plan)) == 1
+    assert not re.findall(r"Exchange hashpartitioning\([^)]*period#", plan)
