@@ -219,6 +219,23 @@ def test_tree_training_gets_larger_partitions_rather_than_ever_more(spark):
     assert TR.in_fixed_order(rows, 2).count() == 1000
 
 
+def test_a_level_of_a_tree_takes_few_tasks(spark):
+    rows = spark.range(1000).selectExpr("string(id % 7) AS symbol", "id AS ts")
+    assert TR.in_fixed_order(rows, 50).rdd.getNumPartitions() <= 12
+
+
+def test_weekly_scoring_trains_on_the_features_that_it_scores(spark, small_dir, monkeypatch):
+    built = []
+    for name in ("load_feature_table", "load_trend_dataset"):
+        monkeypatch.setattr(M, name, lambda *a, f=getattr(M, name): built.append(1) or f(*a))
+    monkeypatch.setattr(M, "FOREST", TR.ForestSettings(trees=2, depth=2))
+    monkeypatch.setattr(M, "BOOST", TR.BoostSettings(rounds=1, depth=2))
+    monkeypatch.setattr(M, "NETWORK", TR.NetworkSettings(hidden=(4,), epochs=1))
+    scored = M.run_score_latest_week(spark, small_dir).collect()
+    assert len(built) == 1
+    assert len(scored) == 3 * len({r.symbol for r in scored}) > 0
+
+
 def test_joint_updates_send_few_sums_whatever_the_rows(spark, monkeypatch):
     added = []
     monkeypatch.setattr(joint, "add_up", lambda sums, tasks, add=joint.add_up: added.append(tasks) or add(sums, tasks))
